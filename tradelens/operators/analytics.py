@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.schema import FLOWS, TOTAL_CODE
 
@@ -281,7 +282,7 @@ def commodity_catalog(typed: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_lower(texts: pd.Series) -> pd.Series:
     """Unicode NFC form, lower-cased (Spark has no Unicode normalisation)."""
     return texts.str.normalize("NFC").str.lower()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.operators import analytics as a
 from tradelens.operators import questions as q
 from tradelens.operators.cleaning import typed_transactions
+from tradelens.plans import sql_text as sql
 from tradelens.sources.tables import trade_lines
 
 
@@ -111,3 +112,95 @@ def commodity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country texts that differ only in case or Unicode form."""
     return a.spelling_variants(_typed(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the analyses, over the view ``trade_lines``.
+
+_T = f"({sql.typed_transactions_sql('trade_lines')})"
+_NOT_TOTAL = "coalesce(commodity_code <> 'TOTAL', true)"
+
+COUNT_BY_COUNTRY_YEAR_FLOW_SQL = f"SELECT country, year, flow, count(*) AS n FROM {_T} t GROUP BY ALL"
+
+AVG_PRICE_BY_COUNTRY_YEAR_SQL = (
+    "SELECT country, year, avg(price) AS avg_price, sum(price) AS total_price, count(price) AS n "
+    f"FROM {_T} t WHERE price IS NOT NULL GROUP BY country, year"
+)
+
+PRICE_EXTREMES_BY_COUNTRY_YEAR_SQL = (
+    "SELECT country, year, min(price) AS min_price, arg_min(line_id, (price, line_id)) AS min_line_id, "
+    "max(price) AS max_price, arg_min(line_id, (-price, line_id)) AS max_line_id "
+    f"FROM {_T} t WHERE price IS NOT NULL GROUP BY country, year"
+)
+
+BRAZIL_SHARE_BY_YEAR_SQL = (
+    "SELECT year, count(*) AS n, count_if(lower(country) IN ('brazil', 'brasil')) AS brazil_n, "
+    "count_if(lower(country) IN ('brazil', 'brasil')) / count(*) AS share "
+    f"FROM (SELECT s.width, {sql.strict_typed('s')} FROM ({sql.strict_rows()}) s) t "
+    "WHERE width = 10 AND year IS NOT NULL GROUP BY year"
+)
+
+FLOW_VALUE_BY_COUNTRY_YEAR_SQL = f"""
+SELECT country, year,
+       coalesce(sum(price) FILTER (flow = 'Export'), 0) AS export_value,
+       coalesce(sum(price) FILTER (flow = 'Import'), 0) AS import_value,
+       coalesce(sum(price) FILTER (flow = 'Re-Export'), 0) AS re_export_value,
+       coalesce(sum(price) FILTER (flow = 'Re-Import'), 0) AS re_import_value,
+       coalesce(sum(price) FILTER (flow IN ('Export', 'Re-Export')), 0)
+         - coalesce(sum(price) FILTER (flow IN ('Import', 'Re-Import')), 0) AS balance
+FROM {_T} t
+WHERE price IS NOT NULL AND {_NOT_TOTAL} AND flow IN ('Export', 'Import', 'Re-Export', 'Re-Import')
+GROUP BY country, year"""
+
+TOP_CATEGORIES_BY_YEAR_SQL = f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, category, n FROM (
+  SELECT year, category, n, row_number() OVER (PARTITION BY year ORDER BY n DESC, category ASC) AS rank
+  FROM (SELECT year, category, count(*) AS n FROM {_T} t WHERE category IS NOT NULL GROUP BY ALL))
+WHERE rank <= 5"""
+
+TOP_PRICED_TRANSACTIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY price DESC, line_id ASC) AS INTEGER) AS rank,
+       line_id, country, year, commodity_code, price
+FROM {_T} t WHERE price IS NOT NULL AND {_NOT_TOTAL}
+ORDER BY price DESC, line_id ASC LIMIT 100"""
+
+UNIT_VALUE_BY_COMMODITY_YEAR_SQL = (
+    "SELECT commodity_code, year, sum(price) AS total_price, sum(weight) AS total_weight, "
+    "sum(price) / sum(weight) AS unit_value, count(*) AS n "
+    f"FROM {_T} t WHERE price IS NOT NULL AND weight > 0 AND {_NOT_TOTAL} GROUP BY commodity_code, year"
+)
+
+PRICE_TREND_BY_CATEGORY_SQL = f"""
+SELECT category, CAST(count(*) AS INTEGER) AS years,
+       CASE WHEN count(*) >= 2 THEN regr_slope(m, year) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(m, year) END AS intercept
+FROM (SELECT category, year, avg(price) AS m FROM {_T} t
+      WHERE price IS NOT NULL AND category IS NOT NULL GROUP BY ALL)
+GROUP BY category"""
+
+YEAR_COVERAGE_BY_COUNTRY_SQL = (
+    "SELECT country, min(year) AS first_year, max(year) AS last_year, "
+    "CAST(count(DISTINCT year) AS INTEGER) AS years, "
+    "CAST(max(year) - min(year) + 1 - count(DISTINCT year) AS INTEGER) AS missing "
+    f"FROM {_T} t WHERE country IS NOT NULL GROUP BY country"
+)
+
+TOTAL_ROW_RECONCILIATION_SQL = f"""
+SELECT country, year, flow,
+       sum(price) FILTER (commodity_code = 'TOTAL') AS reported,
+       count_if(commodity_code = 'TOTAL') AS total_rows,
+       coalesce(sum(price) FILTER ({_NOT_TOTAL}), 0) AS itemised,
+       sum(price) FILTER (commodity_code = 'TOTAL') - coalesce(sum(price) FILTER ({_NOT_TOTAL}), 0) AS gap
+FROM {_T} t WHERE price IS NOT NULL GROUP BY country, year, flow
+HAVING count_if(commodity_code = 'TOTAL') > 0"""
+
+COMMODITY_CATALOG_SQL = f"""
+WITH t AS (SELECT * FROM {_T} x WHERE commodity_code IS NOT NULL),
+     d AS (SELECT commodity_code, commodity, count(*) AS k FROM t GROUP BY ALL),
+     c AS (SELECT commodity_code, category, count(*) AS k FROM t GROUP BY ALL)
+SELECT n.commodity_code, n.n,
+       (SELECT commodity FROM d WHERE d.commodity_code = n.commodity_code AND commodity IS NOT NULL
+        ORDER BY k DESC, commodity ASC LIMIT 1) AS commodity,
+       (SELECT category FROM c WHERE c.commodity_code = n.commodity_code AND category IS NOT NULL
+        ORDER BY k DESC, category ASC LIMIT 1) AS category,
+       (SELECT count(DISTINCT commodity) FROM t WHERE t.commodity_code = n.commodity_code) AS descriptions
+FROM (SELECT commodity_code, count(*) AS n FROM t GROUP BY commodity_code) n"""

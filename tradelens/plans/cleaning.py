@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import cleaning as c
+from tradelens.plans import sql_text as sql
 from tradelens.sources.fields import parse_strict_fields as _parse_strict
 from tradelens.sources.tables import trade_lines
 
@@ -48,3 +49,29 @@ def typed_transactions_of(spark: SparkSession, data_dir: str, keep=("line_id",))
     """Shared input of the analyses: the typed cleaned transactions."""
     return c.typed_transactions(trade_lines(spark, data_dir), keep=keep)
 
+
+
+# Reference SQL (DuckDB) of the cleaning, over the view ``trade_lines``.
+
+_CLASSIFIED = sql.quoted_classified("trade_lines", keep="line_id, src_file, line_no")
+
+LINE_STATUS_SQL = f"SELECT line_id, status FROM ({_CLASSIFIED})"
+
+CLEANING_COUNTERS_SQL = (
+    "SELECT count_if(status = 'SKIPPED_HEADER') AS skipped_header, "
+    "count_if(status = 'PARSE_ERROR') AS parse_error, count_if(status = 'BAD_YEAR') AS bad_year, "
+    f"count_if(status = 'EMITTED') AS emitted FROM ({_CLASSIFIED})"
+)
+
+QUARANTINE_REJECTED_LINES_SQL = (
+    "SELECT line_id, src_file, line_no, value, status AS reason "
+    f"FROM ({_CLASSIFIED}) WHERE status IN ('PARSE_ERROR', 'BAD_YEAR')"
+)
+
+CLEAN_TYPED_TRANSACTIONS_SQL = sql.typed_transactions_sql("trade_lines")
+
+PARSE_QUOTED_FIELDS_SQL = f"SELECT line_id, q AS fields FROM ({sql.quoted_classified()}) WHERE value <> ''"
+
+PARSE_STRICT_FIELDS_SQL = (
+    f"SELECT s.line_id, {sql.strict_typed('s')} FROM ({sql.strict_rows()}) s WHERE s.width = 10"
+)

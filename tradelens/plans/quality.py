@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import quality as qa
+from tradelens.plans import sql_text as sql
 from tradelens.sources.tables import cleaned_lines, trade_lines
 
 
@@ -41,3 +42,41 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """File names delivered more than once, and whether identically."""
     return qa.redelivered_files(trade_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the quality reports.
+
+_WIDTH = "(CASE WHEN value = '' THEN 0 ELSE len(string_split(value, ';')) END)"
+
+AUDIT_RAW_WIDTH_SQL = f"SELECT count(*) AS lines, count_if({_WIDTH} <> 10) AS bad FROM trade_lines"
+
+MALFORMED_LINES_SQL = (
+    f"SELECT line_id, src_file, line_no, CAST({_WIDTH} AS INTEGER) AS n_fields FROM trade_lines "
+    f"WHERE {_WIDTH} <> 10"
+)
+
+AUDIT_CLEANED_WIDTH_SQL = f"SELECT count(*) AS lines, count_if({_WIDTH} <> 10) AS bad FROM cleaned_lines"
+
+_CLASSIFIED = sql.quoted_classified("trade_lines", keep="line_id, src_file")
+
+REJECT_COUNTS_BY_FILE_SQL = (
+    "SELECT src_file, count(*) AS lines, count_if(status = 'EMPTY') AS empty, "
+    "count_if(status = 'SKIPPED_HEADER') AS skipped_header, count_if(status = 'PARSE_ERROR') AS parse_error, "
+    "count_if(status = 'BAD_YEAR') AS bad_year, count_if(status = 'EMITTED') AS emitted "
+    f"FROM ({_CLASSIFIED}) GROUP BY src_file"
+)
+
+DUPLICATE_LINES_SQL = (
+    "SELECT value, count(*) AS n, count(DISTINCT src_file) AS files, min(line_id) AS first_line_id "
+    f"FROM ({_CLASSIFIED}) WHERE status = 'EMITTED' GROUP BY value HAVING count(*) >= 2"
+)
+
+REDELIVERED_FILES_SQL = """
+WITH t AS (SELECT regexp_extract(src_file, '[^/]*$') AS file_name, src_file, line_no, value, arrived_at
+           FROM trade_lines),
+     d AS (SELECT file_name, count(DISTINCT src_file) AS deliveries, min(arrived_at) AS first_arrived_at,
+                  max(arrived_at) AS last_arrived_at FROM t GROUP BY file_name HAVING count(DISTINCT src_file) >= 2),
+     p AS (SELECT file_name, line_no, value, count(DISTINCT src_file) AS k FROM t GROUP BY ALL)
+SELECT d.file_name, d.deliveries, d.first_arrived_at, d.last_arrived_at,
+       (SELECT min(k) FROM p WHERE p.file_name = d.file_name) = d.deliveries AS identical
+FROM d"""
