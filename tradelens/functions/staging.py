@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def where_computed(df: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that ``df`` computes, without computing them again.
+def pinned(c: Column) -> Column:
+    """``c``, computed where it is projected and never re-derived by a filter.
 
     The optimizer moves a filter below the projection that defines its
     columns by substituting their defining expressions, once per reference.
-    For the line parsers that means running the split many times per row.  A
-    partition-id column makes the projection non-deterministic, so the filter
-    stays above it and reads the computed values; the column costs nothing
-    and is dropped again.
+    For the line parsers that means splitting a line many times over (and,
+    through nested stages, exponentially many).  A projection holding a
+    non-deterministic expression is never crossed by a filter, so the value
+    is guarded by the task's partition id (always >= 0): later filters then
+    read the computed column.  Filters on raw input columns belong before the
+    parse, where they still reach the scan.
     """
-    staged = df.withColumn("_stage", F.spark_partition_id())
-    return staged.where(condition & (F.col("_stage") >= 0)).drop("_stage")
+    return F.when(F.spark_partition_id() >= 0, c)

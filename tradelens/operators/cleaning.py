@@ -32,7 +32,7 @@ from tradelens.functions.text import (
     split_quoted,
     ws_trim,
 )
-from tradelens.functions.staging import where_computed
+from tradelens.functions.staging import pinned
 from tradelens.schema import (
     BAD_YEAR,
     EMITTED,
@@ -105,7 +105,7 @@ def classify(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",))
     )
     return staged.select(
         *keep,
-        status_of(F.col("_value"), F.col("fields"), F.col("year")).alias("status"),
+        pinned(status_of(F.col("_value"), F.col("fields"), F.col("year"))).alias("status"),
         "fields",
         "year",
     )
@@ -142,7 +142,7 @@ def cleaned_text(typed: dict[str, Column] | None = None) -> Column:
 
 def typed_transactions(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Emitted lines as a typed table: ``keep`` plus the ten nullable fields."""
-    c = where_computed(classify(lines, keep), F.col("status") == F.lit(EMITTED))
+    c = classify(lines, keep).where(F.col("status") == F.lit(EMITTED))
     return c.select(*keep, *typed_columns(F.col("fields"), F.col("year")))
 
 
@@ -170,7 +170,7 @@ def cleaning_counters(lines: DataFrame) -> DataFrame:
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected lines (parse errors and bad years) with where they came from."""
     c = classify(lines, keep=("line_id", "src_file", "line_no", "value"))
-    return where_computed(c, F.col("status").isin(PARSE_ERROR, BAD_YEAR)).select(
+    return c.where(F.col("status").isin(PARSE_ERROR, BAD_YEAR)).select(
         "line_id", "src_file", "line_no", "value", F.col("status").alias("reason")
     )
 

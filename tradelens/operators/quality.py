@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.staging import where_computed
 from tradelens.functions.text import comma_decimal, file_name, n_fields
 from tradelens.operators.cleaning import classify, counters_of, valid_year
 from tradelens.schema import (
@@ -74,7 +73,7 @@ def column_quality_profile(lines: DataFrame) -> DataFrame:
     One pass with 30 conditional counts, then the single result row is turned
     into ten rows.
     """
-    parsed = where_computed(classify(lines, keep=()), F.col("status").isin(BAD_YEAR, EMITTED))
+    parsed = classify(lines, keep=()).where(F.col("status").isin(BAD_YEAR, EMITTED))
     aggs = []
     for i, name in enumerate(TRADE_FIELDS):
         empty, filled = _field_states(name, F.get(F.col("fields"), F.lit(i)))
@@ -102,7 +101,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Emitted lines landed more than once (exact text): ``value, n, files,
     first_line_id``.  A hot value is pre-counted inside each task."""
     c = classify(lines, keep=("line_id", "src_file", "value"))
-    emitted = where_computed(c, F.col("status") == F.lit(EMITTED))
+    emitted = c.where(F.col("status") == F.lit(EMITTED))
     return (
         emitted.groupBy("value")
         .agg(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.functions.staging import pinned
 from tradelens.functions.text import split_plain, ws_trim
 from tradelens.schema import (
     BRAZIL_ALIASES,
@@ -49,7 +50,7 @@ def question_rows(lines: DataFrame, keep_value: bool = True) -> DataFrame:
     return split.select(
         "line_id",
         *(["value"] if keep_value else []),
-        F.size("_f").alias("width"),
+        pinned(F.size("_f")).alias("width"),
         "header8",
         *strict_typed_columns(F.col("_f")),
     )

@@ -16,36 +16,49 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelens.functions.staging import where_computed
 from tradelens.functions.text import file_name
 from tradelens.operators import questions as q
 from tradelens.operators.cleaning import STATUSES, classify, cleaned_text, counters_of, typed_columns
-from tradelens.schema import BAD_YEAR, EMITTED, PARSE_ERROR, TRADE_LINES_SCHEMA
+from tradelens.schema import BAD_YEAR, EMITTED, PARSE_ERROR, TRADE_FIELDS, TRADE_LINES_SCHEMA
+from tradelens.sources.tables import spread
 
 BATCH = "batch_id"
+COUNTERS_SCHEMA = "skipped_header long, parse_error long, bad_year long, emitted long"
 
 
-def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession,
+    landing: str,
+    files_per_batch: int | None = None,
+    spread_to: int | None = None,
+) -> DataFrame:
     """Stream of landed lines from Parquet files arriving under ``landing``
-    (a folder, or a glob such as ``<root>/*``), oldest files first."""
+    (a folder, or a glob such as ``<root>/*``), oldest files first.
+
+    A micro-batch has one task per file split.  When files land as few small
+    files, ``spread_to`` round-robins each batch over that many tasks before
+    the CPU-bound parsing; leave it unset when batches hold many files.
+    """
     reader = spark.readStream.schema(TRADE_LINES_SCHEMA).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(landing)
+    stream = reader.parquet(landing)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, extra_partition: str | None = None) -> None:
     """Write one micro-batch into its own ``batch_id`` partition, replacing
     only that partition (idempotent when the batch is replayed)."""
+    parts = [BATCH] + ([extra_partition] if extra_partition else [])
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
@@ -86,6 +99,36 @@ def _start(
 # ----------------------------------------------------------------- cleaning
 
 
+def clean_batch(batch: DataFrame, output: str, batch_id: int) -> dict[str, int]:
+    """Clean one batch of landed lines in a single pass.
+
+    Cleaned and rejected lines are written together into
+    ``<output>/lines/batch_id=<n>/kind=cleaned|quarantine``; the four counters
+    are collected by an observation during that write and stored in
+    ``<output>/counters/batch_id=<n>``.  Returns the batch's counters.
+    """
+    spark = batch.sparkSession
+    c = classify(spread(batch), keep=("line_id", "src_file", "line_no", "value"))
+    seen = Observation(f"cleaning-{batch_id}")
+    c = c.observe(seen, *counters_of(STATUSES[1:]))
+    kept = c.where(F.col("status").isin(EMITTED, PARSE_ERROR, BAD_YEAR))
+    emitted = F.col("status") == F.lit(EMITTED)
+    typed = dict(zip(TRADE_FIELDS, typed_columns(F.col("fields"), F.col("year"))))
+    rows = kept.select(
+        F.when(emitted, F.lit("cleaned")).otherwise(F.lit("quarantine")).alias("kind"),
+        "line_id",
+        F.when(emitted, cleaned_text(typed)).alias("cleaned"),
+        F.when(~emitted, F.col("src_file")).alias("src_file"),
+        F.when(~emitted, F.col("line_no")).alias("line_no"),
+        F.when(~emitted, F.col("value")).alias("value"),
+        F.when(~emitted, F.col("status")).alias("reason"),
+    )
+    write_batch(rows, f"{output}/lines", batch_id, extra_partition="kind")
+    counters = {k: int(v) for k, v in seen.get.items()}
+    write_batch(spark.createDataFrame([counters], COUNTERS_SCHEMA), f"{output}/counters", batch_id)
+    return counters
+
+
 def start_clean_stream(
     spark: SparkSession,
     landing: str,
@@ -93,41 +136,30 @@ def start_clean_stream(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
-    """Clean lines as files land.
-
-    Per batch, the lines are classified once and three tables are written:
-    ``cleaned`` (line_id, cleaned), ``quarantine`` (rejected lines with their
-    reason) and ``counters`` (the batch's four counts; running totals are
-    their sum, see :func:`stream_counters`).
-    """
+    """Clean lines as files land (see :func:`clean_batch`); running totals of
+    the counters are their sum over batches (:func:`stream_counters`)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        c = classify(batch, keep=("line_id", "src_file", "line_no", "value")).persist()
-        try:
-            emitted = c.where(F.col("status") == F.lit(EMITTED))
-            typed = emitted.select("line_id", *typed_columns(F.col("fields"), F.col("year")))
-            write_batch(typed.select("line_id", cleaned_text().alias("cleaned")), f"{output}/cleaned", batch_id)
-            rejected = c.where(F.col("status").isin(PARSE_ERROR, BAD_YEAR)).select(
-                "line_id", "src_file", "line_no", "value", F.col("status").alias("reason")
-            )
-            write_batch(rejected, f"{output}/quarantine", batch_id)
-            write_batch(c.agg(*counters_of(STATUSES[1:])), f"{output}/counters", batch_id)
-        finally:
-            c.unpersist()
-
-    stream = landing_stream(spark, landing, files_per_batch)
+        clean_batch(batch, output, batch_id)
+
+    stream = landing_stream(spark, landing, files_per_batch, spread_to)
     return _start(stream, checkpoint, handle, "append", available_now, None)
 
 
 def stream_cleaned(spark: SparkSession, output: str) -> DataFrame:
     """Cleaned lines written so far: ``line_id, cleaned``."""
-    return read_batches(spark, f"{output}/cleaned").select("line_id", "cleaned")
+    rows = read_batches(spark, f"{output}/lines")
+    return rows.where(F.col("kind") == "cleaned").select("line_id", "cleaned")
 
 
 def stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """Rejected lines written so far."""
-    return read_batches(spark, f"{output}/quarantine").drop(BATCH)
+    """Rejected lines written so far, as in the batch quarantine."""
+    rows = read_batches(spark, f"{output}/lines")
+    return rows.where(F.col("kind") == "quarantine").select(
+        "line_id", "src_file", "line_no", "value", "reason"
+    )
 
 
 def stream_counters(spark: SparkSession, output: str) -> DataFrame:
@@ -155,10 +187,11 @@ def _start_update(
 def start_count_by_year_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Per-year counts of strict ten-field lines with an integer year, kept
     as state; every batch publishes the years it changed."""
-    rows = q.strict_rows(q.question_rows(landing_stream(spark, landing, files_per_batch), keep_value=False))
+    rows = q.strict_rows(q.question_rows(landing_stream(spark, landing, files_per_batch, spread_to), keep_value=False))
     counts = rows.where(F.col("year").isNotNull()).groupBy("year").agg(F.count(F.lit(1)).alias("n"))
     return _start_update(spark, counts, output, checkpoint, available_now)
 
@@ -166,9 +199,10 @@ def start_count_by_year_stream(
 def start_brazil_mean_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Brazil's price sum and count per year, kept as state."""
-    priced = q.brazil_prices(landing_stream(spark, landing, files_per_batch))
+    priced = q.brazil_prices(landing_stream(spark, landing, files_per_batch, spread_to))
     sums = priced.groupBy("year").agg(F.sum("price").alias("price_total"), F.count("price").alias("n"))
     return _start_update(spark, sums, output, checkpoint, available_now)
 
@@ -182,15 +216,17 @@ def brazil_means(spark: SparkSession, output: str) -> DataFrame:
 def start_amount_range_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Smallest and largest amount per (year, country), kept as state."""
-    ranges = q.amount_range_by_year_country(landing_stream(spark, landing, files_per_batch))
+    ranges = q.amount_range_by_year_country(landing_stream(spark, landing, files_per_batch, spread_to))
     return _start_update(spark, ranges, output, checkpoint, available_now)
 
 
 def start_arrival_window_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
+    spread_to: int | None = None,
     window: str = "1 hour", delay: str = "1 hour",
 ) -> StreamingQuery:
     """Cleaning outcome counts per tumbling window of arrival time.
@@ -199,7 +235,7 @@ def start_arrival_window_stream(
     arrival order, so no line is behind it, and the state of a window is
     dropped once the watermark passes its end.
     """
-    lines = landing_stream(spark, landing, files_per_batch).withWatermark("arrived_at", delay)
+    lines = landing_stream(spark, landing, files_per_batch, spread_to).withWatermark("arrived_at", delay)
     c = classify(lines, keep=("arrived_at",))
     counts = c.groupBy(F.window("arrived_at", window).alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), *counters_of(STATUSES)
@@ -211,6 +247,7 @@ def start_arrival_window_stream(
 def start_dedup_clean_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Cleaned lines, one per (file_name, line_no, cleaned), with the
     smallest line_id seen; a re-delivery repeating a line adds nothing new.
@@ -219,9 +256,9 @@ def start_dedup_clean_stream(
     re-delivery may come weeks later; a RocksDB state store keeps that state
     off the heap at scale).
     """
-    lines = landing_stream(spark, landing, files_per_batch)
+    lines = landing_stream(spark, landing, files_per_batch, spread_to)
     c = classify(lines, keep=("line_id", "src_file", "line_no"))
-    emitted = where_computed(c, F.col("status") == F.lit(EMITTED))
+    emitted = c.where(F.col("status") == F.lit(EMITTED))
     typed = emitted.select(
         "line_id", "src_file", "line_no", *typed_columns(F.col("fields"), F.col("year"))
     )
