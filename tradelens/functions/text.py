@@ -27,8 +27,15 @@ def col_of(c: Column | str) -> Column:
 
 
 def ws_trim(c: Column | str) -> Column:
-    """Trim characters U+0000..U+0020 at both ends (plain ``trim`` keeps tabs)."""
-    return F.btrim(col_of(c), F.lit(WS_CHARS))
+    """Trim characters U+0000..U+0020 at both ends (plain ``trim`` keeps tabs).
+
+    Most values need no trimming; a test of the first and last character
+    (both below ``!`` in byte order exactly when they are U+0000..U+0020)
+    skips the general trim, which costs allocations per call.
+    """
+    c = col_of(c)
+    edge = (F.left(c, F.lit(1)) < F.lit("!")) | (F.right(c, F.lit(1)) < F.lit("!"))
+    return F.when(edge, F.btrim(c, F.lit(WS_CHARS))).otherwise(c)
 
 
 def empty_to_null(c: Column | str) -> Column:
@@ -57,7 +64,7 @@ def decimal_text(c: Column | str) -> Column:
 
 def comma_decimal(c: Column | str) -> Column:
     """As :func:`decimal_text`, after turning every ``,`` into ``.``."""
-    return decimal_text(F.translate(col_of(c), ",", "."))
+    return decimal_text(F.replace(col_of(c), F.lit(","), F.lit(".")))
 
 
 def java_double_text(c: Column | str) -> Column:

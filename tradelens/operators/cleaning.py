@@ -50,9 +50,14 @@ from tradelens.schema import (
 )
 
 
+def _blank_breaks(line: Column) -> Column:
+    """CR and LF inside a line become blanks."""
+    return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
 def quoted_pieces(value: Column) -> Column:
     """Pieces of a trimmed line split on ``;`` outside quotes (CR/LF as blanks)."""
-    return split_quoted(F.translate(ws_trim(value), "\r\n", "  "))
+    return split_quoted(_blank_breaks(ws_trim(value)))
 
 
 def is_header(value: Column) -> Column:
@@ -62,10 +67,11 @@ def is_header(value: Column) -> Column:
 
 
 def ten_fields(pieces: Column) -> Column:
-    """The first ten pieces, quotes removed and trimmed; NULL with fewer than ten."""
+    """The first ten pieces, trimmed; NULL with fewer than ten.  The quote-aware
+    split has already removed every quote."""
     return F.when(
         F.size(pieces) >= TRADE_WIDTH,
-        F.array(*[ws_trim(F.translate(field(pieces, i), '"', "")) for i in range(TRADE_WIDTH)]),
+        F.array(*[ws_trim(field(pieces, i)) for i in range(TRADE_WIDTH)]),
     )
 
 
@@ -96,7 +102,7 @@ def classify(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",))
     staged = lines.select(
         *keep,
         F.col("value").alias("_value"),
-        F.translate(ws_trim(F.col("value")), "\r\n", "  ").alias("_line"),
+        _blank_breaks(ws_trim(F.col("value"))).alias("_line"),
     )
     staged = staged.select(*keep, "_value", split_quoted(F.col("_line")).alias("_pieces"))
     staged = staged.select(*keep, "_value", ten_fields(F.col("_pieces")).alias("fields"))
@@ -117,7 +123,7 @@ def typed_columns(fields: Column, year: Column) -> list[Column]:
     for i, name in enumerate(TRADE_FIELDS):
         raw = field(fields, i)
         if name in TEXT_FIELDS:
-            out.append(F.when(F.length(raw) > 0, F.translate(raw, ";", " ")).alias(name))
+            out.append(F.when(F.length(raw) > 0, F.replace(raw, F.lit(";"), F.lit(" "))).alias(name))
         elif name == "year":
             out.append(year.alias("year"))
         else:
