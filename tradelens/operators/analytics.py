@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.schema import FLOWS, TOTAL_CODE
+from tradelens.session import checkpoint_root
 
 
 def not_total(code: Column) -> Column:
@@ -205,16 +206,17 @@ def frequent_commodities(typed: DataFrame, share: float = 0.01) -> DataFrame:
     """Commodity codes on more than ``share`` of all rows, with their counts.
 
     Counting per code is a partial aggregation (each task ships one count per
-    code it saw), so the counts are exact; the row total is a scalar subquery
-    evaluated once and used as a constant.
+    code it saw), so the counts are exact.  The per-code table (one row per
+    distinct code) is checkpointed, so the row total, the sum of its counts
+    taken as a scalar subquery, and the filter read the same rows and the
+    input is parsed once.
     """
-    total = typed.select(F.count(F.lit(1))).scalar()
-    counts = (
-        typed.where(F.col("commodity_code").isNotNull())
-        .groupBy("commodity_code")
-        .agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(typed.sparkSession)
+    counts = typed.groupBy("commodity_code").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = counts.select(F.sum("n")).scalar()
+    return counts.where(
+        F.col("commodity_code").isNotNull() & (F.col("n") > total * F.lit(share))
     )
-    return counts.where(F.col("n") > total * F.lit(share))
 
 
 def year_coverage_by_country(typed: DataFrame) -> DataFrame:
