@@ -21,6 +21,7 @@ from tradelens.schema import (
     DEAREST_LABEL,
     TRADE_WIDTH,
 )
+from tradelens.session import checkpoint_root
 from tradelens.sources.fields import strict_typed_columns
 
 
@@ -188,3 +189,91 @@ def amount_range_by_year_country(lines: DataFrame) -> DataFrame:
         .groupBy("year", "country")
         .agg(F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"))
     )
+
+
+def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
+    """The eight answers from one scan, one parse and one aggregation.
+
+    The lines are parsed once into the shared question rows and aggregated
+    once over the grouping sets (), (year), (category), (flow) and
+    (year, country); each question is a conditional aggregate that only
+    counts its own qualifying rows, and every aggregate is partial per task
+    before the single shuffle.  The aggregated table (one row per key, not
+    per line) is checkpointed, and the eight answers are cut from it.
+    """
+    rows = _rows(lines)
+    strict = F.col("width") == TRADE_WIDTH
+    country = F.col("country")
+    brazil = strict & not_header(country) & is_brazil(country)
+    priced = brazil & F.col("year").isNotNull() & F.col("price").isNotNull()
+    export = priced & (F.lower(F.col("flow")) == F.lit("export"))
+    y2016 = priced & (F.col("year") == 2016)
+    ranged = (
+        (F.col("width") >= TRADE_WIDTH) & ~F.col("header8")
+        & country.isNotNull() & F.col("year").isNotNull() & F.col("amount").isNotNull()
+    )
+    cat_ok = strict & F.col("category").isNotNull() & (F.lower(F.col("category")) != F.lit("category"))
+    flow_ok = strict & F.col("flow").isNotNull() & (F.lower(F.col("flow")) != F.lit("flow"))
+    price = F.col("price")
+    # Narrow per-row inputs first: the grouping sets copy each row once per
+    # set, so only keys and small conditional values go into that copy.
+    inputs = rows.select(
+        "year",
+        "category",
+        "flow",
+        "country",
+        (strict & is_brazil(country)).cast("int").alias("i1"),
+        (strict & F.col("year").isNotNull()).cast("int").alias("i2"),
+        cat_ok.cast("int").alias("i3"),
+        flow_ok.cast("int").alias("i4"),
+        F.when(priced, price).alias("p5"),
+        F.when(export, price).alias("p7"),
+        F.when(y2016, F.struct(price.alias("v"), "line_id", "value")).alias("lo6"),
+        F.when(y2016, F.struct((-price).alias("v"), "line_id", "value")).alias("hi6"),
+        F.when(ranged, F.col("amount")).alias("a8"),
+    )
+    sets = [[], ["year"], ["category"], ["flow"], ["year", "country"]]
+    agg = inputs.groupingSets(sets, "year", "category", "flow", "country").agg(
+        F.grouping_id().alias("gid"),
+        F.sum("i1").alias("q1_n"),
+        F.sum("i2").alias("q2_n"),
+        F.sum("i3").alias("q3_n"),
+        F.sum("i4").alias("q4_n"),
+        F.sum("p5").alias("q5_total"),
+        F.count("p5").alias("q5_n"),
+        F.min("lo6").alias("q6_low"),
+        F.min("hi6").alias("q6_high"),
+        F.sum("p7").alias("q7_total"),
+        F.count("p7").alias("q7_n"),
+        F.min("a8").alias("q8_min"),
+        F.max("a8").alias("q8_max"),
+    )
+    checkpoint_root(lines.sparkSession)
+    agg = agg.checkpoint(eager=True)
+    # grouping_id bits follow the column order year, category, flow, country.
+    gid_all, gid_year, gid_cat, gid_flow, gid_yc = 15, 7, 11, 13, 6
+    by = lambda gid: agg.where(F.col("gid") == gid)
+    extremes = by(gid_all).select(
+        F.array(
+            F.struct(F.lit(CHEAPEST_LABEL).alias("extreme"), F.col("q6_low.line_id").alias("line_id"),
+                     F.col("q6_low.value").alias("value"), F.col("q6_low.v").alias("price")),
+            F.struct(F.lit(DEAREST_LABEL).alias("extreme"), F.col("q6_high.line_id").alias("line_id"),
+                     F.col("q6_high.value").alias("value"), (-F.col("q6_high.v")).alias("price")),
+        ).alias("_x")
+    )
+    return {
+        "q1": agg.agg(
+            F.coalesce(F.max(F.when(F.col("gid") == gid_all, F.col("q1_n"))), F.lit(0)).cast("long").alias("n")
+        ),
+        "q2": by(gid_year).where(F.col("year").isNotNull() & (F.col("q2_n") > 0)).select(
+            "year", F.col("q2_n").cast("long").alias("n")),
+        "q3": by(gid_cat).where(F.col("q3_n") > 0).select("category", F.col("q3_n").cast("long").alias("n")),
+        "q4": by(gid_flow).where(F.col("q4_n") > 0).select("flow", F.col("q4_n").cast("long").alias("n")),
+        "q5": by(gid_year).where(F.col("q5_n") > 0).select(
+            "year", (F.col("q5_total") / F.col("q5_n")).alias("avg_price"), F.col("q5_n").alias("n")),
+        "q6": extremes.select(F.inline("_x")).where(F.col("price").isNotNull()),
+        "q7": by(gid_year).where(F.col("q7_n") > 0).select(
+            "year", (F.col("q7_total") / F.col("q7_n")).alias("avg_price"), F.col("q7_n").alias("n")),
+        "q8": by(gid_yc).where(F.col("q8_min").isNotNull()).select(
+            "year", "country", F.col("q8_min").alias("min_amount"), F.col("q8_max").alias("max_amount")),
+    }

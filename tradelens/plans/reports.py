@@ -9,34 +9,14 @@ from pyspark.sql import functions as F
 
 from tradelens.operators import questions as q
 from tradelens.operators.reports import report_lines
-from tradelens.session import checkpoint_root
 from tradelens.sinks.text import write_lines
 from tradelens.sources.tables import trade_lines
 
 
 def answers(lines: DataFrame) -> dict[str, DataFrame]:
-    """Typed answers q1..q8 over one shared, checkpointed parse of the lines.
-
-    The lines are split and typed once; the raw text is kept only where the
-    2016 extremes may need it.  The checkpoint (in the session's checkpoint
-    folder) cuts the lineage, so the eight aggregations read the parsed rows
-    instead of scanning and parsing the landing eight times.
-    """
-    rows = q.question_rows(lines)
-    candidate = q.is_brazil(F.col("country")) & (F.col("year") == 2016)
-    rows = rows.withColumn("value", F.when(candidate, F.col("value")))
-    checkpoint_root(lines.sparkSession)
-    shared = rows.checkpoint(eager=True)
-    return {
-        "q1": q.brazil_count(shared),
-        "q2": q.count_by_year(shared),
-        "q3": q.count_by_category(shared),
-        "q4": q.count_by_flow(shared),
-        "q5": q.brazil_avg_price_by_year(shared),
-        "q6": q.brazil_2016_price_extremes(shared),
-        "q7": q.brazil_export_avg_price_by_year(shared),
-        "q8": q.amount_range_by_year_country(shared),
-    }
+    """Typed answers q1..q8 from one scan, one parse and one aggregation
+    (see :func:`tradelens.operators.questions.all_answers`)."""
+    return q.all_answers(lines)
 
 
 def question_reports(spark: SparkSession, data_dir: str) -> DataFrame:
