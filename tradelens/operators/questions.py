@@ -252,7 +252,10 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
     agg = agg.checkpoint(eager=True)
     # grouping_id bits follow the column order year, category, flow, country.
     gid_all, gid_year, gid_cat, gid_flow, gid_yc = 15, 7, 11, 13, 6
-    by = lambda gid: agg.where(F.col("gid") == gid)
+
+    def by(gid: int) -> DataFrame:
+        return agg.where(F.col("gid") == gid)
+
     extremes = by(gid_all).select(
         F.array(
             F.struct(F.lit(CHEAPEST_LABEL).alias("extreme"), F.col("q6_low.line_id").alias("line_id"),
