@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.operators import analytics as a
 from tradelens.operators import questions as q
 from tradelens.operators.cleaning import typed_transactions
+from tradelens.plans import questions as q_sql
 from tradelens.plans import sql_text as sql
 from tradelens.sources.tables import trade_lines
 
@@ -204,3 +205,16 @@ SELECT n.commodity_code, n.n,
         ORDER BY k DESC, category ASC LIMIT 1) AS category,
        (SELECT count(DISTINCT commodity) FROM t WHERE t.commodity_code = n.commodity_code) AS descriptions
 FROM (SELECT commodity_code, count(*) AS n FROM t GROUP BY commodity_code) n"""
+
+BRAZIL_AVG_PRICE_YOY_SQL = f"""
+SELECT year, avg_price, prev_year,
+       CASE WHEN prev_avg <> 0 THEN avg_price / prev_avg - 1 END AS change
+FROM (SELECT year, avg_price, lag(year) OVER (ORDER BY year) AS prev_year,
+             lag(avg_price) OVER (ORDER BY year) AS prev_avg
+      FROM ({q_sql.BRAZIL_AVG_PRICE_BY_YEAR_SQL}) b)"""
+
+COUNTRY_SPELLING_VARIANTS_SQL = f"""
+WITH c AS (SELECT country, count(*) AS n FROM {_T} t WHERE country IS NOT NULL GROUP BY country),
+     f AS (SELECT lower(nfc_normalize(country)) AS folded, country, n FROM c)
+SELECT folded, country, n FROM f
+WHERE folded IN (SELECT folded FROM f GROUP BY folded HAVING count(*) >= 2)"""

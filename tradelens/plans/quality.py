@@ -80,3 +80,17 @@ WITH t AS (SELECT regexp_extract(src_file, '[^/]*$') AS file_name, src_file, lin
 SELECT d.file_name, d.deliveries, d.first_arrived_at, d.last_arrived_at,
        (SELECT min(k) FROM p WHERE p.file_name = d.file_name) = d.deliveries AS identical
 FROM d"""
+
+COLUMN_QUALITY_PROFILE_SQL = f"""
+WITH p AS (SELECT q FROM ({sql.quoted_classified('trade_lines')}) WHERE status IN ('BAD_YEAR', 'EMITTED')),
+     f AS (SELECT unnest(['country', 'year', 'commodity_code', 'commodity', 'flow', 'price', 'weight',
+                          'unit', 'amount', 'category']) AS "column",
+                  unnest(range(1, 11)) AS i, q FROM p),
+     v AS (SELECT "column", q[i] AS x,
+                  CASE WHEN "column" = 'year' THEN {sql.int_of('q[i]')} BETWEEN 1900 AND 2100
+                       WHEN "column" IN ('price', 'weight', 'amount') THEN {sql.comma_dec_of('q[i]')} IS NOT NULL
+                       ELSE length(q[i]) > 0 END AS ok
+           FROM f)
+SELECT "column", count_if(length(x) > 0 AND coalesce(ok, false)) AS filled, count_if(length(x) = 0) AS empty,
+       count_if(length(x) > 0 AND NOT coalesce(ok, false)) AS invalid
+FROM v GROUP BY "column\""""
