@@ -108,9 +108,21 @@ def brazil_prices(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).select(*keep, "year", "price", "flow")
 
 
+# Prices are summed as exact decimals (the decimal text they were read
+# from), so the mean, and its two-decimal report text, does not depend on
+# the order in which tasks add them up.
+EXACT_SUM = "decimal(38,10)"
+
+
+def exact_mean(total: Column, n: Column) -> Column:
+    """Mean from an exact decimal total and a count, as a double."""
+    return (total / n).cast("double")
+
+
 def mean_price_by_year(priced: DataFrame) -> DataFrame:
     return priced.groupBy("year").agg(
-        F.avg("price").alias("avg_price"), F.count("price").alias("n")
+        exact_mean(F.sum(F.col("price").cast(EXACT_SUM)), F.count("price")).alias("avg_price"),
+        F.count("price").alias("n"),
     )
 
 
@@ -227,7 +239,9 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
         cat_ok.cast("int").alias("i3"),
         flow_ok.cast("int").alias("i4"),
         F.when(priced, price).alias("p5"),
+        F.when(priced, price.cast(EXACT_SUM)).alias("d5"),
         F.when(export, price).alias("p7"),
+        F.when(export, price.cast(EXACT_SUM)).alias("d7"),
         F.when(y2016, F.struct(price.alias("v"), "line_id", "value")).alias("lo6"),
         F.when(y2016, F.struct((-price).alias("v"), "line_id", "value")).alias("hi6"),
         F.when(ranged, F.col("amount")).alias("a8"),
@@ -239,11 +253,11 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
         F.sum("i2").alias("q2_n"),
         F.sum("i3").alias("q3_n"),
         F.sum("i4").alias("q4_n"),
-        F.sum("p5").alias("q5_total"),
+        F.sum("d5").alias("q5_total"),
         F.count("p5").alias("q5_n"),
         F.min("lo6").alias("q6_low"),
         F.min("hi6").alias("q6_high"),
-        F.sum("p7").alias("q7_total"),
+        F.sum("d7").alias("q7_total"),
         F.count("p7").alias("q7_n"),
         F.min("a8").alias("q8_min"),
         F.max("a8").alias("q8_max"),
@@ -273,10 +287,10 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
         "q3": by(gid_cat).where(F.col("q3_n") > 0).select("category", F.col("q3_n").cast("long").alias("n")),
         "q4": by(gid_flow).where(F.col("q4_n") > 0).select("flow", F.col("q4_n").cast("long").alias("n")),
         "q5": by(gid_year).where(F.col("q5_n") > 0).select(
-            "year", (F.col("q5_total") / F.col("q5_n")).alias("avg_price"), F.col("q5_n").alias("n")),
+            "year", exact_mean(F.col("q5_total"), F.col("q5_n")).alias("avg_price"), F.col("q5_n").alias("n")),
         "q6": extremes.select(F.inline("_x")).where(F.col("price").isNotNull()),
         "q7": by(gid_year).where(F.col("q7_n") > 0).select(
-            "year", (F.col("q7_total") / F.col("q7_n")).alias("avg_price"), F.col("q7_n").alias("n")),
+            "year", exact_mean(F.col("q7_total"), F.col("q7_n")).alias("avg_price"), F.col("q7_n").alias("n")),
         "q8": by(gid_yc).where(F.col("q8_min").isNotNull()).select(
             "year", "country", F.col("q8_min").alias("min_amount"), F.col("q8_max").alias("max_amount")),
     }

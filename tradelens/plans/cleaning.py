@@ -75,3 +75,5 @@ PARSE_QUOTED_FIELDS_SQL = f"SELECT line_id, q AS fields FROM ({sql.quoted_classi
 PARSE_STRICT_FIELDS_SQL = (
     f"SELECT s.line_id, {sql.strict_typed('s')} FROM ({sql.strict_rows()}) s WHERE s.width = 10"
 )
+
+CLEAN_TRANSACTIONS_SQL = f"SELECT line_id, cleaned FROM ({sql.cleaned_lines_sql('trade_lines')})"

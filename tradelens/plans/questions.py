@@ -61,6 +61,8 @@ _ST = f"SELECT s.line_id, s.value, s.width, {sql.strict_typed('s')} FROM ({_S})
 _BRAZIL_SQL = "lower(country) IN ('brazil', 'brasil')"
 _NOT_HEADER_SQL = f"coalesce(lower({sql.ws('replace(country, chr(34), ' + chr(39) * 2 + ')')}) <> 'country', true)"
 
+_EXACT_MEAN_SQL = "CAST(CAST(sum(CAST(price AS DECIMAL(38, 10))) AS DECIMAL(38, 10)) / count(price) AS DOUBLE)"
+
 BRAZIL_COUNT_SQL = f"SELECT count_if({_BRAZIL_SQL}) AS n FROM ({_ST}) t WHERE width = 10"
 
 COUNT_BY_YEAR_SQL = (
@@ -83,11 +85,11 @@ BRAZIL_PRICED_ROWS_SQL = (
 )
 
 BRAZIL_AVG_PRICE_BY_YEAR_SQL = (
-    f"SELECT year, avg(price) AS avg_price, count(price) AS n FROM ({BRAZIL_PRICED_ROWS_SQL}) b GROUP BY year"
+    f"SELECT year, {_EXACT_MEAN_SQL} AS avg_price, count(price) AS n FROM ({BRAZIL_PRICED_ROWS_SQL}) b GROUP BY year"
 )
 
 BRAZIL_EXPORT_AVG_PRICE_BY_YEAR_SQL = (
-    f"SELECT year, avg(price) AS avg_price, count(price) AS n FROM ({BRAZIL_PRICED_ROWS_SQL}) b "
+    f"SELECT year, {_EXACT_MEAN_SQL} AS avg_price, count(price) AS n FROM ({BRAZIL_PRICED_ROWS_SQL}) b "
     "WHERE lower(flow) = 'export' GROUP BY year"
 )
 

@@ -99,3 +99,61 @@ def typed_transactions_sql(table: str = "trade_lines") -> str:
         f"SELECT c.line_id, {cleaned_typed('c')} FROM ({quoted_classified(table)}) c "
         f"WHERE c.status = 'EMITTED'"
     )
+
+
+def java_double(x: str) -> str:
+    """Text of a double as Java prints it: plain from 1e-3 up to 1e7
+    (``10.0``, ``0.125``), otherwise ``d.dddE<n>`` (``1.2345678E7``).
+
+    DuckDB prints the same shortest digits, with other switch points between
+    plain and exponent form, so its text is re-laid out outside that range.
+    """
+    s = f"CAST(abs({x}) AS VARCHAR)"
+    mant = f"split_part({s}, 'e', 1)"
+    ip = f"split_part({mant}, '.', 1)"
+    fp = f"split_part({mant}, '.', 2)"
+    exp = (
+        f"(CASE WHEN contains({s}, 'e') THEN CAST(split_part({s}, 'e', 2) AS INTEGER) "
+        f"WHEN {ip} <> '0' THEN length({ip}) - 1 "
+        f"ELSE -(length({fp}) - length(ltrim({fp}, '0')) + 1) END)"
+    )
+    digits = f"coalesce(nullif(rtrim(ltrim(replace({mant}, '.', ''), '0'), '0'), ''), '0')"
+    sci = (
+        f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || left({digits}, 1) || '.' || "
+        f"coalesce(nullif(substr({digits}, 2), ''), '0') || 'E' || CAST({exp} AS VARCHAR)"
+    )
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL WHEN {x} = 0 OR (abs({x}) >= 0.001 AND abs({x}) < 10000000) "
+        f"THEN CAST({x} AS VARCHAR) ELSE {sci} END)"
+    )
+
+
+def cleaned_line(src: str = "t") -> str:
+    """The cleaned line of typed cleaned columns of ``src`` (sentinels for NULL)."""
+    def text(c: str) -> str:
+        return f"coalesce({src}.{c}, 'Unknown')"
+
+    def num(c: str) -> str:
+        return f"coalesce({java_double(f'{src}.{c}')}, '-1')"
+
+    parts = [
+        text("country"), f"CAST({src}.year AS VARCHAR)", text("commodity_code"), text("commodity"),
+        text("flow"), num("price"), num("weight"), text("unit"), num("amount"), text("category"),
+    ]
+    return "concat_ws(';', " + ", ".join(parts) + ")"
+
+
+def cleaned_lines_sql(table: str = "trade_lines") -> str:
+    """``line_id, src_file, line_no, cleaned`` of the emitted lines of ``table``."""
+    classified = quoted_classified(table, keep="line_id, src_file, line_no")
+    return (
+        f"SELECT t.line_id, t.src_file, t.line_no, {cleaned_line('t')} AS cleaned FROM ("
+        f"SELECT c.line_id, c.src_file, c.line_no, {cleaned_typed('c')} FROM ({classified}) c "
+        f"WHERE c.status = 'EMITTED') t"
+    )
+
+
+def two_decimals(x: str) -> str:
+    """``%.2f`` as Java formats it: the shortest decimal text of the double,
+    rounded half up to two places."""
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2))"
