@@ -290,22 +290,22 @@ def nfc_lower(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFC").str.lower()
 
 
-def spelling_variants(typed: DataFrame) -> DataFrame:
-    """Country texts that share their case- and Unicode-folded form with
-    another text: ``folded, country, n``.
+def spelling_variants(typed: DataFrame, column: str = "country") -> DataFrame:
+    """Texts of ``column`` that share their case- and Unicode-folded form
+    with another text: ``folded, <column>, n``.
 
     Texts are counted first, so the folding (an Arrow-batched pandas step)
     runs once per distinct text, not per row.
     """
     counts = (
-        typed.where(F.col("country").isNotNull())
-        .groupBy("country")
+        typed.where(F.col(column).isNotNull())
+        .groupBy(column)
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("folded", nfc_lower(F.col("country")))
+        .withColumn("folded", nfc_lower(F.col(column)))
     )
     w = Window.partitionBy("folded")
     return (
         counts.withColumn("_texts", F.count(F.lit(1)).over(w))
         .where(F.col("_texts") >= 2)
-        .select("folded", "country", "n")
+        .select("folded", column, "n")
     )

@@ -112,7 +112,19 @@ def commodity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country texts that differ only in case or Unicode form."""
-    return a.spelling_variants(_typed(spark, data_dir))
+    return a.spelling_variants(_typed(spark, data_dir), "country")
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category texts that differ only in case or Unicode form, with their
+    line counts, to guide fixes of the source (``01_x`` against ``01_X``)."""
+    return a.spelling_variants(_typed(spark, data_dir), "category")
+
+
+def flow_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow texts that differ only in case or Unicode form (``Export``,
+    ``EXPORT``, ``export``), with their line counts."""
+    return a.spelling_variants(_typed(spark, data_dir), "flow")
 
 
 # Reference SQL (DuckDB) of the analyses, over the view ``trade_lines``.
@@ -213,8 +225,14 @@ FROM (SELECT year, avg_price, lag(year) OVER (ORDER BY year) AS prev_year,
              lag(avg_price) OVER (ORDER BY year) AS prev_avg
       FROM ({q_sql.BRAZIL_AVG_PRICE_BY_YEAR_SQL}) b)"""
 
-COUNTRY_SPELLING_VARIANTS_SQL = f"""
-WITH c AS (SELECT country, count(*) AS n FROM {_T} t WHERE country IS NOT NULL GROUP BY country),
-     f AS (SELECT lower(nfc_normalize(country)) AS folded, country, n FROM c)
-SELECT folded, country, n FROM f
+def _variants_sql(column: str) -> str:
+    return f"""
+WITH c AS (SELECT {column}, count(*) AS n FROM {_T} t WHERE {column} IS NOT NULL GROUP BY {column}),
+     f AS (SELECT lower(nfc_normalize({column})) AS folded, {column}, n FROM c)
+SELECT folded, {column}, n FROM f
 WHERE folded IN (SELECT folded FROM f GROUP BY folded HAVING count(*) >= 2)"""
+
+
+COUNTRY_SPELLING_VARIANTS_SQL = _variants_sql("country")
+CATEGORY_SPELLING_VARIANTS_SQL = _variants_sql("category")
+FLOW_SPELLING_VARIANTS_SQL = _variants_sql("flow")
