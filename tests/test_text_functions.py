@@ -56,3 +56,11 @@ def test_n_fields(spark):
 
 def test_file_name(spark):
     assert _eval(spark, ["landing/trade/2026-01-01/f.csv", "f.csv"], tx.file_name) == ["f.csv", "f.csv"]
+
+
+def test_nfc_composes_decomposed_text(spark):
+    import unicodedata
+
+    decomposed = unicodedata.normalize("NFD", "Côte d'Ivoire")
+    assert decomposed != "Côte d'Ivoire"
+    assert _eval(spark, [decomposed, "plain", None], tx.nfc) == ["Côte d'Ivoire", "plain", None]

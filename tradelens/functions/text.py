@@ -116,6 +116,14 @@ def n_fields(c: Column | str, sep: str = ";") -> Column:
     return F.when(F.length(c) == 0, F.lit(0)).otherwise(count + 1).cast("int")
 
 
+def nfc(c: Column | str) -> Column:
+    """Unicode NFC form, computed in the JVM by ICU's normaliser (bundled
+    with Spark for collations) through ``reflect``; no Python runs."""
+    return F.call_function(
+        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col_of(c), F.lit(False)
+    )
+
+
 def file_name(c: Column | str) -> Column:
     """Path after its last ``/``."""
     return F.substring_index(col_of(c), "/", -1)

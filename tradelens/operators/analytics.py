@@ -9,11 +9,10 @@ ever run over already-aggregated rows, partitioned by their group.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tradelens.functions.text import nfc
 from tradelens.schema import FLOWS, TOTAL_CODE
 from tradelens.session import checkpoint_root
 
@@ -284,24 +283,18 @@ def commodity_catalog(typed: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.StringType())
-def nfc_lower(texts: pd.Series) -> pd.Series:
-    """Unicode NFC form, lower-cased (Spark has no Unicode normalisation)."""
-    return texts.str.normalize("NFC").str.lower()
-
-
 def spelling_variants(typed: DataFrame, column: str = "country") -> DataFrame:
     """Texts of ``column`` that share their case- and Unicode-folded form
     with another text: ``folded, <column>, n``.
 
-    Texts are counted first, so the folding (an Arrow-batched pandas step)
+    Texts are counted first, so the folding (Unicode NFC, then lower case)
     runs once per distinct text, not per row.
     """
     counts = (
         typed.where(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("folded", nfc_lower(F.col(column)))
+        .withColumn("folded", F.lower(nfc(F.col(column))))
     )
     w = Window.partitionBy("folded")
     return (
