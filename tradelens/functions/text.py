@@ -118,10 +118,13 @@ def n_fields(c: Column | str, sep: str = ";") -> Column:
 
 def nfc(c: Column | str) -> Column:
     """Unicode NFC form, computed in the JVM by ICU's normaliser (bundled
-    with Spark for collations) through ``reflect``; no Python runs."""
-    return F.call_function(
-        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), col_of(c), F.lit(False)
+    with Spark for collations) through ``reflect``; no Python runs.  NULL
+    stays NULL."""
+    c = col_of(c)
+    composed = F.call_function(
+        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)
     )
+    return F.when(c.isNotNull(), composed)
 
 
 def file_name(c: Column | str) -> Column:
