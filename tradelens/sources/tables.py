@@ -19,10 +19,14 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes no partition counts; the
+        # scan is then left as the server plans it.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
