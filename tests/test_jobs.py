@@ -70,3 +70,30 @@ def test_versioned_store_rewrite(spark, sf0001):
     firsts = current.groupBy("src_file").agg(F.countDistinct("cleaned_at").alias("k"))
     assert firsts.where(F.col("k") != 1).count() == 0
     assert current.count() < store.count() or store.count() == current.count()
+
+
+def test_line_numbers_across_many_splits(spark):
+    """Line numbers stay exact when a file is read as several splits."""
+    tmp = tempfile.mkdtemp(prefix="tl-test-")
+    path = os.path.join(tmp, "lines")
+    os.makedirs(path)
+    expected = {}
+    for f in range(3):
+        name = os.path.join(path, f"f{f}.csv")
+        with open(name, "w", encoding="utf-8") as fh:
+            for i in range(1, 4001):
+                fh.write(f"{f};{i};{'x' * (i % 37)}\n")
+        expected[f] = 4000
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        landed = jobs.read_landed(spark, path)
+        assert landed.rdd.getNumPartitions() > 3
+        rows = landed.select("src_file", "line_no", "value").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 3 * 4000
+    for r in rows:
+        f, i, _ = r["value"].split(";")
+        assert r["src_file"].endswith(f"f{f}.csv")
+        assert r["line_no"] == int(i)
