@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.functions.staging import pinned
 from tradelens.functions.text import empty_to_null, field, int_text, is_finite, n_fields, ws_trim
 from tradelens.schema import FIRE_FIELDS, FIRE_INT_FIELDS, FIRE_TEXT_FIELDS, FIRE_WIDTH, MONTHS
 
@@ -27,8 +28,9 @@ def parse_fire(lines: DataFrame) -> DataFrame:
     month and day are lower-cased.
     """
     split = lines.select("line_id", F.split(ws_trim(F.col("value")), ",", -1).alias("_f"))
+    split = split.withColumn("_n", pinned(F.size("_f")))
     body = split.where(
-        (F.size("_f") == FIRE_WIDTH) & (F.lower(ws_trim(field(F.col("_f"), 0))) != F.lit("x"))
+        (F.col("_n") == FIRE_WIDTH) & (F.lower(ws_trim(field(F.col("_f"), 0))) != F.lit("x"))
     )
     cols = []
     for i, name in enumerate(FIRE_FIELDS):

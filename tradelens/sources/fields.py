@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.functions.staging import pinned
 from tradelens.functions.text import (
     comma_decimal,
     decimal_text,
@@ -61,8 +62,8 @@ def split_strict(
 ) -> DataFrame:
     """Rows of ``lines`` with exactly (``exact``) or at least ``width`` strict
     fields, as ``keep`` columns plus the typed fields."""
-    split = lines.select(*keep, split_plain(value).alias("_f"))
-    n = F.size("_f")
+    split = lines.select(*keep, split_plain(value).alias("_f")).withColumn("_n", pinned(F.size("_f")))
+    n = F.col("_n")
     return split.where(n == width if exact else n >= width).select(
         *keep, *strict_typed_columns(F.col("_f"))
     )
@@ -72,9 +73,8 @@ def parse_strict_fields(lines: DataFrame) -> DataFrame:
     """Every landed line with exactly ten ``;`` fields, typed into nullable
     columns: line_id plus the ten transaction fields.  Header lines stay,
     with a NULL year."""
-    return lines.select(F.col("line_id"), split_plain("value").alias("_f")).where(
-        F.size("_f") == TRADE_WIDTH
-    ).select("line_id", *strict_typed_columns(F.col("_f")))
+    split = lines.select("line_id", split_plain("value").alias("_f")).withColumn("_n", pinned(F.size("_f")))
+    return split.where(F.col("_n") == TRADE_WIDTH).select("line_id", *strict_typed_columns(F.col("_f")))
 
 
 def cleaned_typed_columns(fields: Column) -> list[Column]:
@@ -99,9 +99,6 @@ def read_cleaned(store: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id
     """Typed rows of a cleaned store: rows with exactly ten fields, sentinels
     turned back into NULL.  Rows of other widths are left out (the width
     audit counts them); rows appended twice stay twice."""
-    return (
-        store.select(*keep, split_plain("value").alias("_f"))
-        .where(F.size("_f") == TRADE_WIDTH)
-        .select(*keep, *cleaned_typed_columns(F.col("_f")))
-    )
+    split = store.select(*keep, split_plain("value").alias("_f")).withColumn("_n", pinned(F.size("_f")))
+    return split.where(F.col("_n") == TRADE_WIDTH).select(*keep, *cleaned_typed_columns(F.col("_f")))
 

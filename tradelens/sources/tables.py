@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.staging import pinned
 from tradelens.session import table_path
 
 
@@ -26,7 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
         # A remote (Spark Connect) session exposes no partition counts; the
         # scan is then left as the server plans it.
         return df
-    return df.repartition(slots) if splits < slots else df
+    if splits >= slots:
+        return df
+    # Pinned columns keep later filters (which may carry whole parses) above
+    # the repartition, so they run in the spread tasks, not the scan task.
+    spread_df = df.repartition(slots)
+    return spread_df.select(*[pinned(F.col(c)).alias(c) for c in spread_df.columns])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
