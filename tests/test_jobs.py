@@ -97,3 +97,26 @@ def test_line_numbers_across_many_splits(spark):
         f, i, _ = r["value"].split(";")
         assert r["src_file"].endswith(f"f{f}.csv")
         assert r["line_no"] == int(i)
+
+
+def test_command_line_typed_store_and_audit(spark, sf0001):
+    tmp = tempfile.mkdtemp(prefix="tl-test-")
+    store = os.path.join(sf0001, "cleaned_lines.parquet")
+    out = os.path.join(tmp, "typed")
+    assert jobs.main(["typed-store", store, out]) == 0
+    typed = spark.read.parquet(out)
+    assert "price" in typed.columns and typed.count() > 0
+    # The store holds lines of other widths on purpose, so the audit fails.
+    assert jobs.main(["audit-store", store]) == 4
+
+
+def test_append_new_deliveries_once(spark, sf0001):
+    tmp = tempfile.mkdtemp(prefix="tl-test-")
+    store = os.path.join(tmp, "store")
+    spark.read.parquet(os.path.join(sf0001, "cleaned_lines.parquet")).write.parquet(store)
+    landed = os.path.join(sf0001, "trade_lines.parquet")
+    before = spark.read.parquet(store).count()
+    added = jobs.append_new_deliveries(spark, landed, store)
+    assert added > 0
+    assert spark.read.parquet(store).count() == before + added
+    assert jobs.append_new_deliveries(spark, landed, store) == 0

@@ -45,12 +45,6 @@ def parse_strict_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_strict(trade_lines(spark, data_dir))
 
 
-def typed_transactions_of(spark: SparkSession, data_dir: str, keep=("line_id",)) -> DataFrame:
-    """Shared input of the analyses: the typed cleaned transactions."""
-    return c.typed_transactions(trade_lines(spark, data_dir), keep=keep)
-
-
-
 # Reference SQL (DuckDB) of the cleaning, over the view ``trade_lines``.
 
 _CLASSIFIED = sql.quoted_classified("trade_lines", keep="line_id, src_file, line_no")

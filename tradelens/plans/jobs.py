@@ -12,6 +12,7 @@
 * ``typed``: the typed cleaned transactions as Parquet (replacing).
 * ``malformed``: ``file:line`` locations of lines without ten fields.
 * ``audit-store``: width audit of a cleaned store; fails when a line is bad.
+* ``typed-store``: the typed rows of a cleaned store as Parquet (replacing).
 
 The input is either a Parquet table of landed lines or delimited text files
 (read with their file path and line numbers).
@@ -162,7 +163,7 @@ def append_new_deliveries(spark: SparkSession, landed_path: str, store_path: str
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tradelens", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=[
-        "clean", "amount-range", "reports", "quarantine", "typed", "malformed", "audit-store",
+        "clean", "amount-range", "reports", "quarantine", "typed", "malformed", "audit-store", "typed-store",
     ])
     parser.add_argument("input")
     parser.add_argument("output", nargs="?")
@@ -188,6 +189,8 @@ def main(argv: list[str] | None = None) -> int:
             malformed_job(spark, args.input, args.output)
         elif args.command == "audit-store":
             audit_store_job(spark, args.input)
+        elif args.command == "typed-store":
+            write_typed_store(spark, args.input, args.output)
     except qa.WidthAuditError as error:
         print(str(error), file=sys.stderr)
         return 4
