@@ -274,7 +274,8 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
 
     def answer(table: pa.Table) -> pa.Table:
         """For each part, the counts over all parts in the order of its keys."""
-        keys, counts, row = parts.received(table, np.uint64, np.int64)
+        keys, row = parts.unpacked(table, "keys", np.uint64)
+        counts, _ = parts.unpacked(table, "values", np.int64)
         _, inverse = np.unique(keys, return_inverse=True)
         total = np.bincount(inverse, counts).astype(np.int64)
         cuts = np.searchsorted(row, np.arange(table.num_rows + 1))

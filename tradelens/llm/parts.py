@@ -52,9 +52,12 @@ def by_shard(keys: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(k), order[bounds[k] : bounds[k + 1]]
 
 
-def messages(part: int, keys: np.ndarray, values: np.ndarray, n: int) -> pa.Table:
-    """A part's keys and a value for each, addressed to their shards."""
-    rows = [(k, part, keys[at].tobytes(), values[at].tobytes()) for k, at in by_shard(keys, n)]
+def messages(part: int, keys: np.ndarray, values: np.ndarray | None, n: int) -> pa.Table:
+    """A part's keys, with a value for each if there are any, addressed to their shards."""
+    rows = [
+        (k, part, keys[at].tobytes(), b"" if values is None else values[at].tobytes())
+        for k, at in by_shard(keys, n)
+    ]
     return table_of(rows, MESSAGE)
 
 
@@ -66,9 +69,7 @@ def table_of(rows: list[tuple], schema: T.StructType) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def received(table: pa.Table, key_type: type, value_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys and values of the messages in ``table``, and each one's row."""
-    keys = [np.frombuffer(x, key_type) for x in table["keys"].to_pylist()]
-    values = [np.frombuffer(x, value_type) for x in table["values"].to_pylist()]
-    row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    return np.concatenate([np.zeros(0, key_type), *keys]), np.concatenate([np.zeros(0, value_type), *values]), row
+def unpacked(table: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers packed in a column, and the row of each."""
+    arrays = [np.frombuffer(x, kind) for x in table[column].to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *arrays]), np.repeat(np.arange(len(arrays)), [len(x) for x in arrays])
