@@ -15,7 +15,6 @@ whole words over the same training documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,117 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm import parts
+from tradelens.llm.symbols import BITS, END, SYMBOLS, Alphabet, count_bytes, count_grams, merge_counts, spell
 from tradelens.llm.words import BLANK_SEPARATED_LOWER, Words, chunks, in_part, scan
 from tradelens.session import checkpoint_root, table_path
 
-#: Symbols of an n-gram, different symbols, and the most states an automaton has.
-ORDER, SYMBOLS, MAX_STATES = 6, 64, 60_000
-END, WORD_END, OTHER = 0, 1, 2
+#: Symbols of an n-gram, and the most states an automaton has.
+ORDER, MAX_STATES = 6, 60_000
 DISCOUNT = 0.75
 #: Share of whole-word frequencies in a token's probability; the rest is the automaton's.
 WORD_SHARE = 0.9
-_BITS = 6
 #: Symbols that one lane of the walk covers; all lanes of a batch advance together.
 LANE = 256
 
 
-@dataclass
-class Alphabet:
-    """The symbol of each byte, and the log10 share of a byte among those without their own."""
-
-    symbol: np.ndarray
-    rare: np.ndarray
-
-    @staticmethod
-    def of(counts: np.ndarray) -> Alphabet:
-        counts = counts.astype(float)
-        own = np.argsort(-counts, kind="stable")[: SYMBOLS - 3]
-        symbol = np.full(256, OTHER, np.uint8)
-        symbol[own] = np.arange(3, 3 + len(own))
-        rest = symbol == OTHER
-        share = (counts + 1) / (counts[rest].sum() + rest.sum())
-        return Alphabet(symbol, np.where(rest, np.log10(share), 0.0))
-
-
-@dataclass
-class Spelling:
-    """All texts as one run of symbols: each word's bytes and WORD_END, after a text's last word END."""
-
-    symbols: np.ndarray
-    token: np.ndarray  # where each word or END begins
-    text: np.ndarray  # where each text begins
-    rare: np.ndarray  # log10 share of each byte that has no symbol of its own
-
-
-def spell(words: Words, alphabet: Alphabet) -> Spelling:
-    length = np.insert(words.end - words.start + 1, words.first[1:], 1)
-    stop = np.cumsum(length)
-    ends = words.first[1:] + np.arange(len(words.first) - 1)
-    symbols = np.full(stop[-1] if len(stop) else 0, WORD_END, np.uint8)
-    inside = np.ones(len(symbols), bool)
-    inside[stop - 1] = False
-    codes = BLANK_SEPARATED_LOWER[words.data]
-    codes = codes[codes != 0]
-    symbols[inside] = alphabet.symbol[codes]
-    symbols[stop[ends] - 1] = END
-    rare = np.zeros(len(symbols), np.float32)
-    rare[inside] = alphabet.rare[codes]
-    return Spelling(symbols, stop - length, np.append(0, stop[ends])[: len(ends)], rare)
-
-
-def gram_codes(symbols: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """For each symbol, it and those before it in its text as one number; END stands before a text."""
-    place = np.arange(len(symbols)) - np.repeat(begin, np.diff(begin, append=len(symbols)))
-    codes = symbols.astype(np.int64)
-    for k in range(1, ORDER):
-        earlier = np.zeros(len(symbols), np.int64)
-        earlier[k:] = symbols[:-k]
-        earlier[place < k] = END
-        codes += earlier << (_BITS * k)
-    return codes
-
-
-def _merge(counted: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
-    keys, inverse = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
-    return [(keys, np.bincount(inverse, np.concatenate([c for _, c in counted])).astype(np.int64))]
-
-
-def count_grams(texts: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """How often each n-gram of ORDER symbols occurs in all texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted: list = []
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                spelled = spell(scan(part.column(0), BLANK_SEPARATED_LOWER), alphabet)
-                counted.append(np.unique(gram_codes(spelled.symbols, spelled.text), return_counts=True))
-                if len(counted) > 16:
-                    counted = _merge(counted)
-        for keys, counts in _merge(counted) if counted else []:
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["gram", "n"])
-
-    return texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def count_bytes(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """How often each lower-case byte occurs in the words of all texts; how many words and ends they have."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(257, np.int64)
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                words = scan(part.column(0), BLANK_SEPARATED_LOWER)
-                total[:256] += np.bincount(BLANK_SEPARATED_LOWER[words.data], minlength=256)
-                total[256] += len(words.hash) + part.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(257)), pa.array(total)], names=["byte", "n"])
-
-    out = np.zeros(257, np.int64)
-    for byte, n in texts.mapInArrow(run, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect():
-        out[byte] = n
-    out[0] = 0  # bytes between words
-    return out[:256], int(out[256])
-
-
 @dataclass
 class Automaton:
     """Failure arcs are worked in: each state has a weight and a successor for every symbol."""
@@ -176,9 +77,9 @@ def build_automaton(grams: DataFrame, alphabet: Alphabet, max_states: int = MAX_
     Only the arcs of at most ``max_states`` contexts come to the driver; the counts
     themselves stay in the cluster.
     """
-    context = F.shiftright("gram", _BITS)
+    context = F.shiftright("gram", BITS)
     levels = [
-        grams.groupBy((F.col("gram").bitwiseAND((1 << _BITS * (k + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
+        grams.groupBy((F.col("gram").bitwiseAND((1 << BITS * (k + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
         .withColumn("k", F.lit(k))
         for k in range(ORDER)
     ]
@@ -206,11 +107,11 @@ def build_automaton(grams: DataFrame, alphabet: Alphabet, max_states: int = MAX_
     chance[0] = own[0] + back[0] / SYMBOLS
     for i, (k, c) in enumerate(states):
         if k:  # the context without its oldest symbol is as frequent, so it has a state
-            failure = number[k - 1, c & ((1 << _BITS * (k - 1)) - 1)]
+            failure = number[k - 1, c & ((1 << BITS * (k - 1)) - 1)]
             chance[i] = own[i] + back[i] * chance[failure]
             successor[i] = successor[failure]
         # Successors one symbol longer than this context go before shorter ones.
-        longer = [number.get((k + 1, (c << _BITS) + s), -1) for s in range(SYMBOLS)]
+        longer = [number.get((k + 1, (c << BITS) + s), -1) for s in range(SYMBOLS)]
         successor[i] = np.where(np.array(longer) >= 0, longer, successor[i])
     start = max(i for i, (k, c) in enumerate(states) if c == 0)
     successor[:, END] = start
@@ -220,9 +121,9 @@ def build_automaton(grams: DataFrame, alphabet: Alphabet, max_states: int = MAX_
 def train(texts: DataFrame) -> tuple[Automaton, int]:
     """An automaton trained on every row of ``texts`` (column ``text``; NULL: empty), and their tokens."""
     checkpoint_root(texts.sparkSession)
-    counts, tokens = count_bytes(texts)
-    alphabet = Alphabet.of(counts)
-    return build_automaton(count_grams(texts, alphabet).checkpoint(), alphabet), tokens
+    counts, tokens = count_bytes(texts, BLANK_SEPARATED_LOWER)
+    alphabet = Alphabet.of(counts, BLANK_SEPARATED_LOWER)
+    return build_automaton(count_grams(texts, alphabet, ORDER).checkpoint(), alphabet), tokens
 
 
 SCORES = T.StructType([
@@ -269,7 +170,7 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
             found, inverse = np.unique(tokens, return_inverse=True)
             keys.append(found)
             counts.append(np.bincount(inverse, np.asarray(piece["trained"])[text_of], len(found)))
-        (keys, counts), = _merge(list(zip(keys, counts)))
+        (keys, counts), = merge_counts(list(zip(keys, counts)))
         return parts.messages(parts.part_of(table), keys, counts, n)
 
     def answer(table: pa.Table) -> pa.Table:
