@@ -29,7 +29,7 @@ from tradelens.llm.words import BLANK_SEPARATED_LOWER, Words, chunks, in_part, s
 from tradelens.session import checkpoint_root, table_path
 
 #: Symbols of an n-gram, and the most states an automaton has.
-ORDER, MAX_STATES = 6, 60_000
+ORDER, MAX_STATES = 6, 40_000
 DISCOUNT = 0.75
 #: Share of whole-word frequencies in a token's probability; the rest is the automaton's.
 WORD_SHARE = 0.9
@@ -88,7 +88,8 @@ def build_automaton(grams: DataFrame, alphabet: Alphabet, max_states: int = MAX_
         counted = counted.unionByName(level)
     counted = counted.withColumn("context", context)
     seen = counted.groupBy("k", "context").agg(F.sum("n").alias("total"))
-    top = [tuple(r) for r in seen.orderBy(F.desc("total"), "k", "context").limit(max_states + 1).collect()]
+    top = seen.orderBy(F.desc("total"), "k", "context").limit(max_states + 1).toPandas()
+    top = list(zip(top["k"].tolist(), top["context"].tolist(), top["total"].tolist()))
     least = top[-1][2] if len(top) > max_states else 0
     kept = {(k, c) for k, c, total in top if total > least or k == 0} or {(0, 0)}
     states = sorted(kept)
@@ -96,14 +97,14 @@ def build_automaton(grams: DataFrame, alphabet: Alphabet, max_states: int = MAX_
     chosen = grams.sparkSession.createDataFrame(states, "k int, context long")
     arcs = counted.join(F.broadcast(chosen), ["k", "context"]).select("k", "context", "gram", "n").toPandas()
 
-    n = np.zeros((len(states), SYMBOLS))
+    n = np.zeros((len(states), SYMBOLS), np.float32)
     rows = np.array([number[s] for s in zip(arcs["k"], arcs["context"])], np.int64)
     n[rows, arcs["gram"].to_numpy(np.int64) & (SYMBOLS - 1)] = arcs["n"]
     total = np.maximum(n.sum(axis=1, keepdims=True), 1e-9)
     back = np.minimum(n, DISCOUNT).sum(axis=1, keepdims=True) / total
     back[total[:, 0] < 1] = 1.0
     own = np.maximum(n - DISCOUNT, 0) / total
-    chance, successor = np.empty_like(own), np.zeros(own.shape, np.int64)
+    chance, successor = np.empty_like(own), np.zeros(own.shape, np.int32)
     chance[0] = own[0] + back[0] / SYMBOLS
     for i, (k, c) in enumerate(states):
         if k:  # the context without its oldest symbol is as frequent, so it has a state
@@ -115,7 +116,7 @@ def build_automaton(grams: DataFrame, alphabet: Alphabet, max_states: int = MAX_
         successor[i] = np.where(np.array(longer) >= 0, longer, successor[i])
     start = max(i for i, (k, c) in enumerate(states) if c == 0)
     successor[:, END] = start
-    return Automaton(alphabet, np.log10(chance).astype(np.float32), successor.astype(np.int32), start)
+    return Automaton(alphabet, np.log10(chance), successor, start)
 
 
 def train(texts: DataFrame) -> tuple[Automaton, int]:

@@ -10,6 +10,7 @@ earlier ends, which a monotone queue keeps for each number of sequences.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 from collections import deque
@@ -27,7 +28,7 @@ from tradelens.session import table_path
 
 #: Sequences between two chosen ends, and the tokens of padding that one cut
 #: inside a sentence is worth.
-MAX_SPAN, CUT_PENALTY = 4, 4
+MAX_SPAN, CUT_PENALTY = 2, 4
 #: Tokens packed as one stream; its last sequences have lengths of powers of two.
 STREAM_TOKENS = 2_000_000
 
@@ -50,26 +51,25 @@ def choose_ends(ends: np.ndarray, length: int) -> list[int]:
     """
     ends = [0, *ends.tolist()]
     cost, back = [0.0] * len(ends), [0] * len(ends)
-    # queues[k]: earlier ends that k + 1 sequences can span, by increasing cost + position
-    queues = [deque() for _ in range(MAX_SPAN)]
+    # For each number of sequences, the earlier ends that they can span, as
+    # (cost + position, position, index) with the best first.
+    queues = [(k * length, k * CUT_PENALTY + (k + 1) * length, deque()) for k in range(MAX_SPAN)]
     entering = [0] * MAX_SPAN
     for j in range(1, len(ends)):
         here, best, source = ends[j], float("inf"), j - 1
-        for k, queue in enumerate(queues):
-            i, near, far = entering[k], here - k * length, here - (k + 1) * length
+        for k, (reach, price, queue) in enumerate(queues):
+            near, i = here - reach, entering[k]
             while i < j and ends[i] < near:
                 value = cost[i] + ends[i]
                 while queue and queue[-1][0] >= value:
                     queue.pop()
-                queue.append((value, i))
+                queue.append((value, ends[i], i))
                 i += 1
             entering[k] = i
-            while queue and ends[queue[0][1]] < far:
+            while queue and queue[0][1] < near - length:
                 queue.popleft()
-            if queue:
-                value = queue[0][0] - far + k * CUT_PENALTY
-                if value < best:
-                    best, source = value, queue[0][1]
+            if queue and queue[0][0] + price - here < best:
+                best, source = queue[0][0] + price - here, queue[0][2]
         if best == float("inf"):  # a sentence longer than all sequences of a step
             spans = -(-(here - ends[j - 1]) // length)
             best = cost[j - 1] + spans * length - (here - ends[j - 1]) + (spans - 1) * CUT_PENALTY
@@ -122,15 +122,19 @@ class Encoder:
         }
         self.fast = tiktoken.Encoding("vocabulary", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+        # Ids of tokens that end a sentence or line.
+        self.closing = np.zeros(self.exact.get_vocab_size(), bool)
+        for i in range(len(self.closing)):
+            self.closing[i] = self.exact.decode([i]).rstrip(" ").endswith((".", "!", "?", "\n"))
+
     def encode(self, text: str) -> np.ndarray:
         if self.UNCOMMON.search(text) or any(s in text for s in self.special):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.fast.encode_to_numpy(text)
+        return np.array(self.fast.encode_ordinary(text), np.uint32)
 
 
-def sentence_ends(ids: np.ndarray, closing: np.ndarray) -> np.ndarray:
-    """Positions just after tokens that close a sentence or line."""
-    return np.flatnonzero(closing[ids]) + 1
+#: A Python worker runs many tasks; it reads a vocabulary once.
+encoder_of = functools.cache(Encoder)
 
 
 def pack_documents(
@@ -155,7 +159,7 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, closing = None, None
+        encoder = encoder_of(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         tokens = 0
@@ -163,18 +167,12 @@ def pack_documents(
         def flush() -> Iterator[pa.RecordBatch]:
             nonlocal waiting, sequence, tokens
             if waiting:
-                rows, sequence = _pack_stream(waiting, closing, length, sequence)
+                rows, sequence = _pack_stream(waiting, encoder.closing, length, sequence)
                 yield pa.RecordBatch.from_arrays(rows, names=PIECES.names)
             waiting, tokens = [], 0
 
         for batch in batches:
             for part in chunks(batch, "text"):
-                if encoder is None:
-                    encoder = Encoder(tokenizer_path)
-                    closing = np.array([
-                        t.rstrip(" ").endswith((".", "!", "?", "\n")) for t in
-                        (encoder.exact.decode([i]) for i in range(encoder.exact.get_vocab_size()))
-                    ])
                 for key, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = np.append(encoder.encode(value or ""), np.uint32(end_id)).astype("<u4")
                     waiting.append((key, ids))
@@ -191,7 +189,7 @@ def _pack_stream(docs: list[tuple], closing: np.ndarray, length: int, sequence:
     stream = np.concatenate([ids for _, ids in docs])
     sizes = np.array([len(ids) for _, ids in docs])
     doc_end = np.cumsum(sizes)
-    ends = np.union1d(sentence_ends(stream, closing), doc_end)
+    ends = np.union1d(np.flatnonzero(closing[stream]) + 1, doc_end)
     cuts = choose_ends(ends, length)
     last = cuts[-2] if len(cuts) > 1 else 0
     cuts = np.array([*cuts[:-1], *cut_last(last, len(stream))])

@@ -154,6 +154,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_part(F.col("doc_id"), 4, 2)
     chosen = labels.where(~held_out & F.col("toxic").isin(0, 1)).select("doc_id", "toxic") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    scored = with_toxicity(docs, docs.join(chosen, "doc_id").select("text", "toxic"))
+    # At most MAX_LABELLED ids and labels, so the texts needn't move to be joined.
+    scored = with_toxicity(docs, docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
