@@ -15,14 +15,13 @@ from tradelens.llm.decontamination import remove_contaminated
 from tradelens.llm.near_duplicates import near_duplicate_groups
 from tradelens.llm.packing import pack_documents
 from tradelens.llm.personal_data import mask_personal_data
-from tradelens.llm.quality import trusted_documents, with_quality
+from tradelens.llm.quality import trusted_ids, with_quality
 from tradelens.session import scratch_path, table_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
-    trusted = trusted_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return with_quality(docs, trusted).where("accepted").select(*docs.columns)
+    return with_quality(docs, trusted_ids(spark, sf_dir)).where("accepted").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
