@@ -133,8 +133,10 @@ class Encoder:
         return np.array(self.fast.encode_ordinary(text), np.uint32)
 
 
-#: A Python worker runs many tasks; it reads a vocabulary once.
-encoder_of = functools.cache(Encoder)
+@functools.cache
+def encoder_of(path: str) -> Encoder:
+    """A Python worker runs many tasks; it reads a vocabulary once."""
+    return Encoder(path)
 
 
 def pack_documents(
