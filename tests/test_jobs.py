@@ -20,7 +20,8 @@ def _landing_text(tmp):
 
 def test_read_text_lines_numbers_lines(spark):
     tmp = tempfile.mkdtemp(prefix="tl-test-")
-    landed = jobs.read_landed(spark, _landing_text(tmp) + "/*")
+    path = _landing_text(tmp) + "/*"
+    landed = jobs.located(jobs.read_landed(spark, path), path)
     rows = landed.orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == list(range(1, len(EDGE_LINES) + 1))
     assert rows[4]["value"] == "   "
@@ -60,16 +61,55 @@ def test_width_audit_fails_on_bad_lines(spark):
         qa.require_width(qa.width_audit(bad))
 
 
-def test_versioned_store_rewrite(spark, sf0001):
-    tmp = tempfile.mkdtemp(prefix="tl-test-")
+def _store(spark, tmp, rows):
     root = os.path.join(tmp, "store")
-    store = spark.read.parquet(os.path.join(sf0001, "cleaned_lines.parquet"))
-    jobs.write_store_version(store, root)
+    stored = spark.createDataFrame(rows, "line_id long, src_file string, value string, day string")
+    jobs.write_store_version(stored.select("line_id", "src_file", "value", F.to_timestamp("day").alias("cleaned_at")), root)
+    return root
+
+
+# Made-up transactions: one kept file, one cleaned twice, one that is delivered again.
+KEPT = "Peru;2015;010101;Tin;Export;5.0;-1;No Quantity;-1;01_metals"
+OLD = "Chile;2015;010101;Tin;Export;5.0;-1;No Quantity;-1;01_metals"
+STORED = [(1, "landing/a/kept.csv", KEPT, "2026-01-01"), (2, "landing/a/kept.csv", KEPT, "2026-01-05"),
+          (3, "landing/a/again.csv", OLD, "2026-01-01")]
+
+
+def _landed(spark, tmp):
+    path = os.path.join(tmp, "landed.parquet")
+    rows = [(7, "landing/b/again.csv", 1, "Chile;2016;010101;Tin;Export;6;;No Quantity;;01_metals"),
+            (8, "landing/b/new.csv", 1, "Cuba;2016;010101;Tin;Export;7;;No Quantity;;01_metals")]
+    spark.createDataFrame(rows, "line_id long, src_file string, line_no long, value string") \
+        .withColumn("arrived_at", F.to_timestamp(F.lit("2026-02-01"))).write.parquet(path)
+    return path
+
+
+def test_dedupe_keeps_the_first_run(spark):
+    root = _store(spark, tempfile.mkdtemp(prefix="tl-test-"), STORED)
     jobs.dedupe_store_job(spark, root)
-    current = jobs.read_store(spark, root)
-    firsts = current.groupBy("src_file").agg(F.countDistinct("cleaned_at").alias("k"))
-    assert firsts.where(F.col("k") != 1).count() == 0
-    assert current.count() < store.count() or store.count() == current.count()
+    assert sorted(r.line_id for r in jobs.read_store(spark, root).collect()) == [1, 3]
+
+
+def test_upsert_replaces_only_delivered_files(spark):
+    tmp = tempfile.mkdtemp(prefix="tl-test-")
+    root, landed = _store(spark, tmp, STORED), _landed(spark, tmp)
+    before = {r.line_id: r for r in jobs.read_store(spark, root).collect()}
+    jobs.upsert_store_job(spark, landed, root)
+    after = {r.line_id: r for r in jobs.read_store(spark, root).collect()}
+    assert set(after) == {1, 2, 7, 8}
+    assert (after[1], after[2]) == (before[1], before[2])
+    assert after[7].value == "Chile;2016;010101;Tin;Export;6.0;-1;No Quantity;-1;01_metals"
+
+
+def test_half_written_version_is_ignored_and_a_rerun_adds_once(spark):
+    tmp = tempfile.mkdtemp(prefix="tl-test-")
+    root, landed = _store(spark, tmp, STORED), _landed(spark, tmp)
+    # A run that stopped before publishing leaves a data folder that no version names.
+    jobs.read_store(spark, root).limit(1).write.parquet(f"{root}/data/stopped")
+    assert jobs.read_store(spark, root).count() == 3
+    assert jobs.append_new_deliveries(spark, landed, root) == 2
+    assert jobs.append_new_deliveries(spark, landed, root) == 0
+    assert sorted(r.line_id for r in jobs.read_store(spark, root).collect()) == [1, 2, 3, 7, 8]
 
 
 def test_line_numbers_across_many_splits(spark):
@@ -89,7 +129,7 @@ def test_line_numbers_across_many_splits(spark):
     try:
         landed = jobs.read_landed(spark, path)
         assert landed.rdd.getNumPartitions() > 3
-        rows = landed.select("src_file", "line_no", "value").collect()
+        rows = jobs.located(landed, path).select("src_file", "line_no", "value").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 3 * 4000
@@ -110,13 +150,21 @@ def test_command_line_typed_store_and_audit(spark, sf0001):
     assert jobs.main(["audit-store", store]) == 4
 
 
-def test_append_new_deliveries_once(spark, sf0001):
+def test_cleaned_text_folder_reads_back_typed(spark):
     tmp = tempfile.mkdtemp(prefix="tl-test-")
-    store = os.path.join(tmp, "store")
-    spark.read.parquet(os.path.join(sf0001, "cleaned_lines.parquet")).write.parquet(store)
-    landed = os.path.join(sf0001, "trade_lines.parquet")
-    before = spark.read.parquet(store).count()
-    added = jobs.append_new_deliveries(spark, landed, store)
-    assert added > 0
-    assert spark.read.parquet(store).count() == before + added
-    assert jobs.append_new_deliveries(spark, landed, store) == 0
+    clean, typed = os.path.join(tmp, "clean"), os.path.join(tmp, "typed")
+    counters = jobs.clean_job(spark, _landing_text(tmp) + "/*", clean)["counters"]
+    assert jobs.main(["audit-store", clean]) == 0
+    assert jobs.main(["typed-store", clean, typed]) == 0
+    assert spark.read.parquet(typed).count() == counters["emitted"]
+
+
+def test_building_a_frame_from_text_runs_no_job(spark):
+    tmp = tempfile.mkdtemp(prefix="tl-test-")
+    path = _landing_text(tmp) + "/*"
+    spark.sparkContext.setJobGroup("building", "building")
+    try:
+        jobs.read_landed(spark, path)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

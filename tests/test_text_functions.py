@@ -64,3 +64,21 @@ def test_nfc_composes_decomposed_text(spark):
     decomposed = unicodedata.normalize("NFD", "Côte d'Ivoire")
     assert decomposed != "Côte d'Ivoire"
     assert _eval(spark, [decomposed, "plain", None], tx.nfc) == ["Côte d'Ivoire", "plain", None]
+
+
+def test_two_decimals_round_the_exact_double(spark):
+    wanted = {77662.545: "77662.54", 1.005: "1.00", 0.125: "0.13", -0.125: "-0.13", 2.999: "3.00",
+              0.001: "0.00", 1e17: "100000000000000000.00", 4.0: "4.00"}
+    df = spark.createDataFrame([(x,) for x in wanted], "x double")
+    assert {r.x: r.t for r in df.select("x", tx.two_decimals("x").alias("t")).collect()} == wanted
+
+
+def test_brazil_mean_takes_any_finite_price(spark):
+    from tradelens.operators import questions
+
+    # Made-up transactions with very large and very small prices.
+    rows = [(i, f"Brazil;{year};0101;Tin;Export;{price};;;;x") for i, (year, price) in
+            enumerate([(2015, "1e30"), (2016, "1e-12"), (2016, "3e-12"), (2014, "2"), (2014, "3")])]
+    means = questions.brazil_avg_price_by_year(spark.createDataFrame(rows, "line_id long, value string"))
+    got = {r.year: r.avg_price for r in means.collect()}
+    assert got[2015] == 1e30 and abs(got[2016] - 2e-12) < 1e-24 and got[2014] == 2.5

@@ -73,9 +73,24 @@ def java_double_text(c: Column | str) -> Column:
 
 
 def two_decimals(c: Column | str) -> Column:
-    """``%.2f`` with half-up rounding and a point; NULL stays NULL."""
-    c = col_of(c)
-    return F.when(c.isNotNull(), F.format_string("%.2f", c))
+    """Two decimals, rounded half up from the exact value of the double; NULL stays NULL.
+
+    The part after the point is exact in units of 2^-60, down to 2^-8; anything
+    smaller rounds to 0.00.  The two halves of that number are rounded in turn, so
+    that it stays within 64 bits.
+    """
+    x = F.abs(col_of(c))
+    whole = F.floor(x)
+    units = ((x - whole) * float(2**60)).cast("long")
+    low = F.shiftright(units.bitwiseAND(2**20 - 1) * 100, 20)
+    cents = F.when(x < 2**-8, 0).otherwise(F.shiftright(F.shiftright(units, 20) * 100 + low + 2**39, 40))
+    ones = F.when(cents == 100, whole + 1).otherwise(whole)
+    shown = F.concat(
+        F.when(col_of(c) < 0, "-").otherwise(""), ones.cast("string"), F.lit("."),
+        F.lpad((cents % 100).cast("string"), 2, "0"),
+    )
+    # From 2^53 on a double has no decimals.
+    return F.when(x < 2**53, shown).when(x.isNotNull(), F.format_string("%.2f", col_of(c)))
 
 
 def split_plain(c: Column | str, sep: str = ";") -> Column:

@@ -168,13 +168,13 @@ def price_trend_by_category(typed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_commodities_by_country(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct commodity codes per country (HyperLogLog++ sketches
-    merged across tasks; ``rsd`` is the relative standard deviation)."""
+def approx_distinct_commodities_by_country(typed: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated distinct commodity codes per country (HyperLogLog sketches
+    of at most ``2 ** lg_size`` cells, merged across tasks; small counts are exact)."""
     return (
         typed.where(F.col("country").isNotNull() & F.col("commodity_code").isNotNull())
         .groupBy("country")
-        .agg(F.approx_count_distinct("commodity_code", rsd).alias("n_commodities"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("commodity_code", lg_size)).alias("n_commodities"))
     )
 
 

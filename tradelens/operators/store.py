@@ -66,7 +66,8 @@ def fresh_lines(landed: DataFrame) -> DataFrame:
 
 def upsert_by_file(landed: DataFrame, store: DataFrame) -> DataFrame:
     """The store after replacing, for every file name that landed, its rows
-    by the cleaned lines of the name's latest delivery: ``src_file, value``.
+    by the cleaned lines of the name's latest delivery: ``line_id, src_file,
+    value, cleaned_at``, the last NULL for lines cleaned just now.
 
     Applying it twice gives the same store.
     """
@@ -74,9 +75,10 @@ def upsert_by_file(landed: DataFrame, store: DataFrame) -> DataFrame:
     kept = (
         store.withColumn("file_name", file_name("src_file"))
         .join(names, "file_name", "left_anti")
-        .select("src_file", "value")
+        .select("line_id", "src_file", "value", "cleaned_at")
     )
-    return kept.unionByName(fresh_lines(landed).select("src_file", "value"))
+    fresh = fresh_lines(landed).withColumn("cleaned_at", F.lit(None).cast("timestamp"))
+    return kept.unionByName(fresh.select(*kept.columns))
 
 
 def diff_by_file(landed: DataFrame, store: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@
 * ``malformed``: ``file:line`` locations of lines without ten fields.
 * ``audit-store``: width audit of a cleaned store; fails when a line is bad.
 * ``typed-store``: the typed rows of a cleaned store as Parquet (replacing).
+* ``fire``: typed forest-fire observations as Parquet (replacing).
+* ``dedupe-store <store>``, ``upsert-store <input> <store>`` and ``append-store
+  <input> <store>``: maintain a versioned cleaned store.
+
+A cleaned store is a ``*.parquet`` table, or the text folder that ``clean`` wrote.
 
 The input is either a Parquet table of landed lines or delimited text files
 (read with their file path and line numbers).
@@ -23,20 +28,22 @@ from __future__ import annotations
 import argparse
 import sys
 import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators import cleaning as c
 from tradelens.operators import quality as qa
 from tradelens.operators import questions as q
 from tradelens.operators import store as st
+from tradelens.operators.fire import parse_fire
 from tradelens.operators.reports import render_amount_range
-from tradelens.plans.reports import write_reports
+from tradelens.plans.reports import QUESTIONS, write_reports
 from tradelens.session import build_session
 from tradelens.sinks.text import audit_folder, line_locations, write_lines
 from tradelens.sources.fields import read_cleaned
-from tradelens.sources.tables import read_text_lines, spread
+from tradelens.sources.tables import number_lines, read_text_lines, spread
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -46,14 +53,17 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_text_lines(spark, path))
 
 
+def located(rows: DataFrame, path: str) -> DataFrame:
+    """Landed rows with their line numbers, which text files do not carry themselves."""
+    return rows if path.rstrip("/").endswith(".parquet") else number_lines(rows, path)
+
+
 def clean_job(spark: SparkSession, input_path: str, output: str, single_file: str | None = None) -> dict:
     """Clean, write, count and audit; returns the counters and the audit.
 
     The counters are collected with :meth:`DataFrame.observe` while the
     cleaned lines are written, so the input is parsed once for both.
     """
-    from pyspark.sql import Observation
-
     lines = read_landed(spark, input_path)
     classified = c.classify(lines, keep=("line_id",))
     seen = Observation("cleaning_counters")
@@ -79,7 +89,7 @@ def amount_range_job(spark: SparkSession, input_path: str, output: str) -> None:
 
 def quarantine_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Write the rejected lines as Parquet, replacing earlier output."""
-    c.quarantine(read_landed(spark, input_path)).write.mode("overwrite").parquet(output)
+    located(c.quarantine(read_landed(spark, input_path)), input_path).write.mode("overwrite").parquet(output)
 
 
 def typed_job(spark: SparkSession, input_path: str, output: str) -> None:
@@ -89,46 +99,61 @@ def typed_job(spark: SparkSession, input_path: str, output: str) -> None:
 
 def malformed_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Write ``file:line`` of every line without ten fields (replacing)."""
-    bad = qa.malformed_lines(read_landed(spark, input_path))
+    bad = located(qa.malformed_lines(read_landed(spark, input_path)), input_path)
     write_lines(line_locations(bad), output, column="location", mode="overwrite")
 
 
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned lines of a Parquet store or of the text folder that ``clean`` writes."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_text_lines(spark, path).withColumnRenamed("arrived_at", "cleaned_at")
+
+
+def write_fire_table(spark: SparkSession, input_path: str, output: str) -> None:
+    """Write typed forest-fire observations as Parquet, replacing earlier output."""
+    parse_fire(read_landed(spark, input_path)).write.mode("overwrite").parquet(output)
+
+
 def audit_store_job(spark: SparkSession, store_path: str) -> tuple[int, int]:
     """Width audit of a cleaned store; raises when a line is bad."""
-    audit = qa.width_audit(spark.read.parquet(store_path))
-    row = audit.first()
+    row = qa.width_audit(_stored_lines(spark, store_path)).first()
     print(f"lines={row['lines']} bad={row['bad']}")
-    return qa.require_width(audit)
+    return qa.require_width(spark.createDataFrame([row], "lines long, bad long"))
 
 
 def write_typed_store(spark: SparkSession, store_path: str, output: str) -> None:
-    """Write the typed rows of a cleaned store as Parquet."""
-    read_cleaned(spark.read.parquet(store_path)).write.mode("overwrite").parquet(output)
+    """Write the typed rows of a cleaned store, or cleaned text folder, as Parquet."""
+    read_cleaned(_stored_lines(spark, store_path)).write.mode("overwrite").parquet(output)
 
 
 # --------------------------------------------------------- store versions
 
 
-def write_store_version(rows: DataFrame, store_root: str) -> int:
-    """Add ``rows`` as a new version of a versioned store and return it.
+def write_store_version(rows: DataFrame, store_root: str, replace: bool = True) -> int:
+    """Publish ``rows`` as a new version of a store, or add them to it; returns the version.
 
-    Versions are partitions ``version=<n>`` of one folder.  A version becomes
-    visible to :func:`read_store` when its write job commits, so readers see
-    either the old or the new store, never a mix; earlier versions stay for
-    rollback until they are removed by retention.
+    The rows go to a folder of their own.  Only then is the folder entered in the
+    store's list of versions.  A run that stops half-way leaves a folder that no
+    list names: readers keep the old store, and the run can be repeated.
     """
-    version = int(time.time() * 1000)
-    rows.withColumn("version", F.lit(version).cast("long")).write.mode("append").partitionBy(
-        "version"
-    ).parquet(store_root)
+    spark = rows.sparkSession
+    version, folder = time.time_ns(), uuid.uuid4().hex
+    rows.write.parquet(f"{store_root}/data/{folder}")
+    entry = spark.createDataFrame([(version, folder, replace)], "version long, folder string, replaces boolean")
+    entry.coalesce(1).write.mode("append").parquet(f"{store_root}/versions")
     return version
 
 
 def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """The latest committed version of a versioned store."""
-    all_versions = spark.read.parquet(store_root)
-    latest = all_versions.agg(F.max("version")).first()[0]
-    return all_versions.where(F.col("version") == latest).drop("version")
+    """The rows of the latest published version and of what was added to it since."""
+    entries = spark.read.parquet(f"{store_root}/versions").orderBy(F.desc("version")).collect()
+    parts = []
+    for entry in entries:
+        parts.append(f"{store_root}/data/{entry.folder}")
+        if entry.replaces:
+            break
+    return spark.read.parquet(*parts)
 
 
 def dedupe_store_job(spark: SparkSession, store_root: str) -> int:
@@ -136,38 +161,38 @@ def dedupe_store_job(spark: SparkSession, store_root: str) -> int:
     return write_store_version(st.dedupe_store(read_store(spark, store_root)), store_root)
 
 
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cleaned_at", F.coalesce("cleaned_at", F.current_timestamp()))
+
+
 def upsert_store_job(spark: SparkSession, landed_path: str, store_root: str) -> int:
-    """Merge the latest delivery of every landed file name into the store."""
-    landed = read_landed(spark, landed_path)
-    merged = st.upsert_by_file(landed, read_store(spark, store_root))
-    stamped = merged.withColumn("cleaned_at", F.current_timestamp())
-    return write_store_version(stamped, store_root)
-
-
-def append_new_deliveries(spark: SparkSession, landed_path: str, store_path: str) -> int:
-    """Clean deliveries not yet in an append-only store and append them with
-    the run time.  A failed run commits nothing and a repeated run finds no
-    new delivery, so each delivery is appended once."""
-    landed = read_landed(spark, landed_path)
-    fresh = st.incremental_clean(landed, spark.read.parquet(store_path))
-    stamped = fresh.withColumn("cleaned_at", F.current_timestamp()).persist()
-    try:
-        n = stamped.count()
-        if n:
-            stamped.write.mode("append").parquet(store_path)
-        return n
-    finally:
-        stamped.unpersist()
+    """Merge the latest delivery of every landed file name into the store; other rows stay as they are."""
+    merged = st.upsert_by_file(read_landed(spark, landed_path), read_store(spark, store_root))
+    return write_store_version(_stamped(merged), store_root)
+
+
+def append_new_deliveries(spark: SparkSession, landed_path: str, store_root: str) -> int:
+    """Clean deliveries not yet in the store and add them with the run time; returns the rows added.
+
+    A delivery is known once its rows are published, so each is added once.
+    """
+    fresh = st.incremental_clean(read_landed(spark, landed_path), read_store(spark, store_root))
+    added = Observation("added")
+    rows = _stamped(fresh.withColumn("cleaned_at", F.lit(None).cast("timestamp")))
+    write_store_version(rows.observe(added, F.count(F.lit(1)).alias("n")), store_root, replace=False)
+    return added.get["n"]
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tradelens", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=[
         "clean", "amount-range", "reports", "quarantine", "typed", "malformed", "audit-store", "typed-store",
+        "fire", "dedupe-store", "upsert-store", "append-store",
     ])
     parser.add_argument("input")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--single-file", default=None, help="also write the cleaned lines as one file here")
+    parser.add_argument("--questions", nargs="*", choices=QUESTIONS, help="reports to write (default: all)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -180,7 +205,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "amount-range":
             amount_range_job(spark, args.input, args.output)
         elif args.command == "reports":
-            write_reports(read_landed(spark, args.input), args.output)
+            write_reports(read_landed(spark, args.input), args.output, tuple(args.questions or QUESTIONS))
         elif args.command == "quarantine":
             quarantine_job(spark, args.input, args.output)
         elif args.command == "typed":
@@ -191,6 +216,14 @@ def main(argv: list[str] | None = None) -> int:
             audit_store_job(spark, args.input)
         elif args.command == "typed-store":
             write_typed_store(spark, args.input, args.output)
+        elif args.command == "fire":
+            write_fire_table(spark, args.input, args.output)
+        elif args.command == "dedupe-store":
+            dedupe_store_job(spark, args.input)
+        elif args.command == "upsert-store":
+            upsert_store_job(spark, args.input, args.output)
+        elif args.command == "append-store":
+            print(f"appended={append_new_deliveries(spark, args.input, args.output)}")
     except qa.WidthAuditError as error:
         print(str(error), file=sys.stderr)
         return 4

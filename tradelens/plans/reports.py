@@ -26,12 +26,20 @@ def question_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_lines(answers(trade_lines(spark, data_dir)))
 
 
-def write_reports(lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write each question's report to its own folder ``<out_dir>/<question>``;
-    fails when a folder already exists."""
+QUESTIONS = tuple(f"q{i}" for i in range(1, 9))
+
+
+def write_reports(lines: DataFrame, out_dir: str, wanted: tuple[str, ...] = QUESTIONS) -> dict[str, str]:
+    """Write the ``wanted`` questions' reports to folders ``<out_dir>/<question>``;
+    writes nothing if one of these exists already."""
+    fs_path = lines.sparkSession._jvm.org.apache.hadoop.fs.Path(out_dir)
+    files = fs_path.getFileSystem(lines.sparkSession._jsc.hadoopConfiguration())
+    taken = [name for name in wanted if files.exists(fs_path.suffix(f"/{name}"))]
+    if taken:
+        raise FileExistsError(f"{out_dir} already holds {', '.join(taken)}")
     reports = report_lines(answers(lines))
     written = {}
-    for qname in [f"q{i}" for i in range(1, 9)]:
+    for qname in wanted:
         path = os.path.join(out_dir, qname)
         write_lines(
             reports.where(F.col("question") == qname), path, order=["position"], mode="errorifexists"

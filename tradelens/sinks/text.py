@@ -32,19 +32,6 @@ def write_lines(
     out.select(F.col(column).cast("string")).write.mode(mode).text(path)
 
 
-def write_delimited(
-    df: DataFrame,
-    path: str,
-    columns: list[str],
-    sep: str = ";",
-    mode: str = "overwrite",
-    single_file: bool = False,
-) -> None:
-    """Headerless, unquoted ``sep``-joined lines of ``columns``."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("line")
-    write_lines(df.select(line), path, mode=mode, single_file=single_file)
-
-
 def read_lines(spark, path: str) -> DataFrame:
     """Lines of every text file in a folder, as ``value``."""
     return spark.read.text(path)

@@ -53,22 +53,6 @@ def strict_typed_columns(fields: Column) -> list[Column]:
     return out
 
 
-def split_strict(
-    lines: DataFrame,
-    keep: list[str] | tuple[str, ...] = ("line_id",),
-    exact: bool = True,
-    width: int = TRADE_WIDTH,
-    value: str = "value",
-) -> DataFrame:
-    """Rows of ``lines`` with exactly (``exact``) or at least ``width`` strict
-    fields, as ``keep`` columns plus the typed fields."""
-    split = lines.select(*keep, split_plain(value).alias("_f")).withColumn("_n", pinned(F.size("_f")))
-    n = F.col("_n")
-    return split.where(n == width if exact else n >= width).select(
-        *keep, *strict_typed_columns(F.col("_f"))
-    )
-
-
 def parse_strict_fields(lines: DataFrame) -> DataFrame:
     """Every landed line with exactly ten ``;`` fields, typed into nullable
     columns: line_id plus the ten transaction fields.  Header lines stay,

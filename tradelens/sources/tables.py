@@ -9,34 +9,28 @@ from tradelens.functions.staging import pinned
 from tradelens.session import table_path
 
 
+#: Session setting: round-robin every scan over so many partitions before parsing.
+SCAN_PARTITIONS = "spark.tradelens.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every task slot when it has fewer splits than slots.
+    """Spread a scan over SCAN_PARTITIONS tasks, if the session sets it.
 
-    A table stored as one large row group scans in one task, and the per-line
-    parsing that follows is CPU-bound.  Then a round-robin repartition to the
-    cluster's default parallelism is cheap and lets every core parse.  A large
-    table already has more splits than slots and is left untouched, so no
-    shuffle is added at scale.
+    By default a scan keeps its splits, nothing is shuffled and filters reach the
+    files.  The setting is for tables stored as one row group, which would
+    otherwise be parsed in one task.
     """
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote (Spark Connect) session exposes no partition counts; the
-        # scan is then left as the server plans it.
-        return df
-    if splits >= slots:
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    if not partitions or df.isStreaming:
         return df
     # Pinned columns keep later filters (which may carry whole parses) above
     # the repartition, so they run in the spread tasks, not the scan task.
-    spread_df = df.repartition(slots)
+    spread_df = df.repartition(int(partitions))
     return spread_df.select(*[pinned(F.col(c)).alias(c) for c in spread_df.columns])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<data_dir>/<name>.parquet``, spread over all slots.
+    """A Parquet table ``<data_dir>/<name>.parquet``.
 
     Only the columns and rows a plan uses are read: Catalyst prunes the
     projection and pushes filters into the Parquet scan.
@@ -64,38 +58,44 @@ def fire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fire_lines")
 
 
+def _tagged_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("src_file"),
+        "value",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan delimited text files (a file, folder or glob) into landed-line rows.
 
-    Returns line_id, src_file, line_no (1-based within its file), value and
-    arrived_at (the file's modification time).  Line numbers come without a
-    global sort: rows are tagged with ``monotonically_increasing_id`` (ordered
-    within a file split), each split's row count is prefix-summed within its
-    file over a table with one row per split, and that small table is joined
-    back.  A line break is ``\\n``, ``\\r\\n`` or ``\\r``; the break itself is
-    removed.
+    Returns line_id, src_file, line_no, value and arrived_at (the file's
+    modification time).  ``line_no`` is NULL until :func:`number_lines` fills it in,
+    which needs another look at the files.  A line break is ``\\n``, ``\\r\\n`` or
+    ``\\r``; the break itself is removed.
     """
-    raw = spark.read.text(path).select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.monotonically_increasing_id().alias("row_tag"),
+    return _tagged_text(spark, path).select(
+        "line_id", "src_file", F.lit(None).cast("long").alias("line_no"), "value", "arrived_at"
     )
-    splits = raw.groupBy("src_file", "block_start").agg(
-        F.min("row_tag").alias("first_tag"), F.count(F.lit(1)).alias("rows")
+
+
+def number_lines(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` of :func:`read_text_lines` with their 1-based number in the file.
+
+    Filter first: only the rows left are joined.  Ids rise within a file split, so
+    a line's number follows from its id and the rows of the file's earlier splits,
+    a table with one row per split.  Nothing is sorted globally.
+    """
+    splits = _tagged_text(rows.sparkSession, path).groupBy("src_file", "block_start").agg(
+        F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("lines")
     )
     in_file = Window.partitionBy("src_file").orderBy("block_start")
-    splits = splits.withColumn(
-        "lines_before", F.sum("rows").over(in_file) - F.col("rows")
-    ).select("src_file", "block_start", "first_tag", "lines_before")
-    return (
-        raw.join(F.broadcast(splits), ["src_file", "block_start"])
-        .select(
-            F.col("row_tag").alias("line_id"),
-            "src_file",
-            (F.col("lines_before") + F.col("row_tag") - F.col("first_tag") + 1).alias("line_no"),
-            "value",
-            "arrived_at",
-        )
+    splits = splits.select(
+        F.col("src_file").alias("_file"), "first_id", "lines",
+        (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
     )
+    place = F.col("line_id") - F.col("first_id")
+    found = rows.join(splits, (F.col("src_file") == F.col("_file")) & (place >= 0) & (place < F.col("lines")))
+    return found.withColumn("line_no", F.col("lines_before") + place + 1).select(*rows.columns)

@@ -204,7 +204,7 @@ def start_brazil_mean_stream(
     """Brazil's price sum and count per year, kept as state."""
     priced = q.brazil_prices(landing_stream(spark, landing, files_per_batch, spread_to))
     sums = priced.groupBy("year").agg(
-        F.sum(F.col("price").cast(q.EXACT_SUM)).alias("price_total"), F.count("price").alias("n")
+        F.sum("price").alias("price_total"), F.count("price").alias("n")
     )
     return _start_update(spark, sums, output, checkpoint, available_now)
 
@@ -212,7 +212,7 @@ def start_brazil_mean_stream(
 def brazil_means(spark: SparkSession, output: str) -> DataFrame:
     """Current ``year, avg_price, n`` of :func:`start_brazil_mean_stream`."""
     latest = latest_rows(spark, output, ["year"])
-    return latest.select("year", q.exact_mean(F.col("price_total"), F.col("n")).alias("avg_price"), "n")
+    return latest.select("year", (F.col("price_total") / F.col("n")).alias("avg_price"), "n")
 
 
 def start_amount_range_stream(
