@@ -108,9 +108,15 @@ def brazil_prices(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ).select(*keep, "year", "price", "flow")
 
 
+def price_total(price: Column) -> Column:
+    """Sum of prices, whole parts and fractions apart: cents then keep their
+    precision, and the order in which tasks add them up hardly matters."""
+    return F.sum(price - price % 1) + F.sum(price % 1)
+
+
 def mean_price_by_year(priced: DataFrame) -> DataFrame:
     return priced.groupBy("year").agg(
-        F.avg("price").alias("avg_price"),
+        (price_total(F.col("price")) / F.count("price")).alias("avg_price"),
         F.count("price").alias("n"),
     )
 
@@ -240,11 +246,11 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
         F.sum("i2").alias("q2_n"),
         F.sum("i3").alias("q3_n"),
         F.sum("i4").alias("q4_n"),
-        F.sum("p5").alias("q5_total"),
+        price_total(F.col("p5")).alias("q5_total"),
         F.count("p5").alias("q5_n"),
         F.min("lo6").alias("q6_low"),
         F.min("hi6").alias("q6_high"),
-        F.sum("p7").alias("q7_total"),
+        price_total(F.col("p7")).alias("q7_total"),
         F.count("p7").alias("q7_n"),
         F.min("a8").alias("q8_min"),
         F.max("a8").alias("q8_max"),

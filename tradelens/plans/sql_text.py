@@ -154,6 +154,8 @@ def cleaned_lines_sql(table: str = "trade_lines") -> str:
 
 
 def two_decimals(x: str) -> str:
-    """``%.2f`` as Java formats it: the shortest decimal text of the double,
-    rounded half up to two places."""
-    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DECIMAL(38, 2))"
+    """Two decimals, rounded half up from the exact double: its fraction is taken in units of 2^-60."""
+    whole = f"floor(abs({x}))"
+    cents = f"(CAST((abs({x}) - {whole}) * {2**60} AS HUGEINT) * 100 + {2**59}) // {2**60}"
+    size = f"(CAST({whole} AS DECIMAL(30, 2)) + CAST({cents} AS DECIMAL(5, 0)) * 0.01)"
+    return f"CAST(CASE WHEN {x} < 0 THEN -{size} ELSE {size} END AS DECIMAL(38, 2))"

@@ -204,7 +204,7 @@ def start_brazil_mean_stream(
     """Brazil's price sum and count per year, kept as state."""
     priced = q.brazil_prices(landing_stream(spark, landing, files_per_batch, spread_to))
     sums = priced.groupBy("year").agg(
-        F.sum("price").alias("price_total"), F.count("price").alias("n")
+        q.price_total(F.col("price")).alias("price_total"), F.count("price").alias("n")
     )
     return _start_update(spark, sums, output, checkpoint, available_now)
 
