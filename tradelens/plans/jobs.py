@@ -10,6 +10,8 @@
 * ``reports``: the eight question reports, one folder each.
 * ``quarantine``: the rejected lines as a Parquet table (replacing).
 * ``typed``: the typed cleaned transactions as Parquet (replacing).
+* ``typed-names``, ``typed-weights``: as ``typed``, with agreed names, or with
+  missing weights estimated.
 * ``malformed``: ``file:line`` locations of lines without ten fields.
 * ``audit-store``: width audit of a cleaned store; fails when a line is bad.
 * ``typed-store``: the typed rows of a cleaned store as Parquet (replacing).
@@ -37,6 +39,7 @@ from tradelens.operators import cleaning as c
 from tradelens.operators import quality as qa
 from tradelens.operators import questions as q
 from tradelens.operators import store as st
+from tradelens.operators.enrichment import fill_missing_weights, standardise_names
 from tradelens.operators.fire import parse_fire
 from tradelens.operators.reports import render_amount_range
 from tradelens.plans.reports import QUESTIONS, write_reports
@@ -97,6 +100,18 @@ def typed_job(spark: SparkSession, input_path: str, output: str) -> None:
     c.typed_transactions(read_landed(spark, input_path)).write.mode("overwrite").parquet(output)
 
 
+def write_standard_names(spark: SparkSession, input_path: str, output: str) -> None:
+    """Write the typed transactions with agreed names as Parquet, replacing earlier output."""
+    typed = c.typed_transactions(read_landed(spark, input_path))
+    standardise_names(typed).write.mode("overwrite").parquet(output)
+
+
+def write_filled_weights(spark: SparkSession, input_path: str, output: str) -> None:
+    """Write the typed transactions with missing weights estimated as Parquet, replacing earlier output."""
+    typed = c.typed_transactions(read_landed(spark, input_path))
+    fill_missing_weights(typed).write.mode("overwrite").parquet(output)
+
+
 def malformed_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Write ``file:line`` of every line without ten fields (replacing)."""
     bad = located(qa.malformed_lines(read_landed(spark, input_path)), input_path)
@@ -187,7 +202,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tradelens", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=[
         "clean", "amount-range", "reports", "quarantine", "typed", "malformed", "audit-store", "typed-store",
-        "fire", "dedupe-store", "upsert-store", "append-store",
+        "typed-names", "typed-weights", "fire", "dedupe-store", "upsert-store", "append-store",
     ])
     parser.add_argument("input")
     parser.add_argument("output", nargs="?")
@@ -210,6 +225,10 @@ def main(argv: list[str] | None = None) -> int:
             quarantine_job(spark, args.input, args.output)
         elif args.command == "typed":
             typed_job(spark, args.input, args.output)
+        elif args.command == "typed-names":
+            write_standard_names(spark, args.input, args.output)
+        elif args.command == "typed-weights":
+            write_filled_weights(spark, args.input, args.output)
         elif args.command == "malformed":
             malformed_job(spark, args.input, args.output)
         elif args.command == "audit-store":
