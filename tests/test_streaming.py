@@ -84,12 +84,25 @@ def test_stream_dedup_keeps_smallest_line_id(spark):
         key = (r["src_file"].rsplit("/", 1)[-1], r["line_no"], r["cleaned"])
         want[key] = min(want.get(key, r["line_id"]), r["line_id"])
     assert got == want
+    assert spark.read.parquet(out).count() == len(want)  # repeats are not written at all
 
 
 def test_stream_windows_sum_to_lines(spark):
     out, lines = _run_in_two_sessions(spark, jobs.start_arrival_window_stream, DELIVERIES)
-    rows = jobs.latest_rows(spark, out, ["window_start"]).collect()
+    rows = jobs.arrival_windows(spark, out).collect()
     assert len(rows) == len(DELIVERIES)
     for r in rows:
         assert r["lines"] == r["empty"] + r["skipped_header"] + r["parse_error"] + r["bad_year"] + r["emitted"]
     assert sum(r["lines"] for r in rows) == lines.count()
+    # Deliveries are a day apart, so each but the last is finished, and published once.
+    finished = sorted(map(tuple, jobs.finished_windows(spark, out).collect()))
+    assert finished == sorted(map(tuple, rows))[:-1]
+
+
+def test_stream_amount_ranges_equal_batch(spark):
+    out, lines = _run_in_two_sessions(spark, jobs.start_amount_range_stream, DELIVERIES)
+    latest = jobs.latest_rows(spark, out, ["year", "country"])
+    columns = ["year", "country", "min_amount", "max_amount"]
+    assert sorted(map(tuple, latest.select(*columns).collect())) == sorted(
+        map(tuple, q.amount_range_by_year_country(lines).select(*columns).collect())
+    )

@@ -27,6 +27,7 @@ from tradelens.schema import BAD_YEAR, EMITTED, PARSE_ERROR, TRADE_FIELDS, TRADE
 from tradelens.sources.tables import spread
 
 BATCH = "batch_id"
+WINDOWS_SCHEMA = "window_start timestamp, lines long, " + "".join(f"{s.lower()} long, " for s in STATUSES) + f"{BATCH} long"
 COUNTERS_SCHEMA = "skipped_header long, parse_error long, bad_year long, emitted long"
 
 
@@ -70,7 +71,10 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Per key, the row written by the latest batch (update-mode results)."""
-    rows = read_batches(spark, path)
+    return _latest(read_batches(spark, path), keys)
+
+
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in keys and c != BATCH]
     last = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
@@ -236,6 +240,10 @@ def start_arrival_window_stream(
     The watermark trails the latest arrival by ``delay``; files land in
     arrival order, so no line is behind it, and the state of a window is
     dropped once the watermark passes its end.
+
+    Every batch writes the windows it changed to ``<output>/counts``.  A window
+    is also written to ``<output>/finished``, once, by the first batch that
+    shows a window starting ``delay`` or more after its end.
     """
     lines = landing_stream(spark, landing, files_per_batch, spread_to).withWatermark("arrived_at", delay)
     c = classify(lines, keep=("arrived_at",))
@@ -243,7 +251,33 @@ def start_arrival_window_stream(
         F.count(F.lit(1)).alias("lines"), *counters_of(STATUSES)
     )
     out = counts.select(F.col("w.start").alias("window_start"), "lines", *[s.lower() for s in STATUSES])
-    return _start_update(spark, out, output, checkpoint, available_now)
+    closed_at = F.expr(f"window_start + interval {window} + interval {delay}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{output}/counts", batch_id)
+        seen = arrival_windows(spark, output, batch_id)
+        newest = seen.agg(F.max("window_start").alias("now"))
+        before = arrival_windows(spark, output, batch_id - 1).agg(F.max("window_start").alias("before"))
+        # Both tables have one row: the newest window with and without this batch.
+        done = seen.join(newest, closed_at <= F.col("now")).join(
+            before, F.col("before").isNull() | (closed_at > F.col("before"))
+        )
+        write_batch(done.select(*seen.columns), f"{output}/finished", batch_id)
+
+    return _start(out, checkpoint, handle, "update", available_now)
+
+
+def arrival_windows(spark: SparkSession, output: str, up_to_batch: int | None = None) -> DataFrame:
+    """Current counts of all windows, those still open included."""
+    rows = spark.read.schema(WINDOWS_SCHEMA).parquet(f"{output}/counts")
+    if up_to_batch is not None:
+        rows = rows.where(F.col(BATCH) <= up_to_batch)
+    return _latest(rows, ["window_start"])
+
+
+def finished_windows(spark: SparkSession, output: str) -> DataFrame:
+    """Counts of the windows that the stream has passed; these no longer change."""
+    return spark.read.schema(WINDOWS_SCHEMA).parquet(f"{output}/finished").drop(BATCH)
 
 
 def start_dedup_clean_stream(
@@ -256,7 +290,9 @@ def start_dedup_clean_stream(
 
     The seen combinations are the aggregation state (kept for good, since a
     re-delivery may come weeks later; a RocksDB state store keeps that state
-    off the heap at scale).
+    off the heap at scale).  The state also holds the time of the batch that
+    brought the smallest line_id, so a batch writes only combinations that are
+    new, or whose line_id became smaller.
     """
     lines = landing_stream(spark, landing, files_per_batch, spread_to)
     c = classify(lines, keep=("line_id", "src_file", "line_no"))
@@ -265,10 +301,14 @@ def start_dedup_clean_stream(
         "line_id", "src_file", "line_no", *typed_columns(F.col("fields"), F.col("year"))
     )
     keyed = typed.select(
-        "line_id", file_name("src_file").alias("file_name"), "line_no", cleaned_text().alias("cleaned")
+        F.struct("line_id", F.current_timestamp().alias("batch_time")).alias("seen"),
+        file_name("src_file").alias("file_name"), "line_no", cleaned_text().alias("cleaned"),
+    )
+    firsts = keyed.groupBy("file_name", "line_no", "cleaned").agg(F.min("seen").alias("first"))
+    new = firsts.where(F.col("first.batch_time") == F.current_timestamp())
+    return _start_update(
+        spark, new.select("file_name", "line_no", "cleaned", "first.line_id"), output, checkpoint, available_now
     )
-    firsts = keyed.groupBy("file_name", "line_no", "cleaned").agg(F.min("line_id").alias("line_id"))
-    return _start_update(spark, firsts, output, checkpoint, available_now)
 
 
 def dedup_result(spark: SparkSession, output: str) -> DataFrame:
