@@ -10,7 +10,7 @@ is read from Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradelens.functions.staging import pinned
@@ -114,6 +114,14 @@ def price_total(price: Column) -> Column:
     return F.sum(price - price % 1) + F.sum(price % 1)
 
 
+def _price_parts(price: Column, name: str) -> list[Column]:
+    """Sums of whole parts and of fractions, and the count, to be added up again."""
+    return [
+        F.sum(price - price % 1).alias(f"{name}_whole"), F.sum(price % 1).alias(f"{name}_rest"),
+        F.count(price).alias(f"{name}_n"),
+    ]
+
+
 def mean_price_by_year(priced: DataFrame) -> DataFrame:
     return priced.groupBy("year").agg(
         (price_total(F.col("price")) / F.count("price")).alias("avg_price"),
@@ -201,12 +209,12 @@ def amount_range_by_year_country(lines: DataFrame) -> DataFrame:
 def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
     """The eight answers from one scan, one parse and one aggregation.
 
-    The lines are parsed once into the shared question rows and aggregated
-    once over the grouping sets (), (year), (category), (flow) and
-    (year, country); each question is a conditional aggregate that only
-    counts its own qualifying rows, and every aggregate is partial per task
-    before the single shuffle.  The aggregated table (one row per key, not
-    per line) is checkpointed, and the eight answers are cut from it.
+    The lines are parsed once into the shared question rows and hash-aggregated
+    once by (year, category, flow, country); each question is a conditional
+    aggregate that only counts its own qualifying rows.  The grouping sets (),
+    (year), (category), (flow) and (year, country) are then taken from that much
+    smaller table.  The two extreme rows are observed on the way.  The aggregated
+    table is checkpointed, and the answers are cut from it.
     """
     rows = _rows(lines)
     strict = F.col("width") == TRADE_WIDTH
@@ -222,38 +230,28 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
     cat_ok = strict & F.col("category").isNotNull() & (F.lower(F.col("category")) != F.lit("category"))
     flow_ok = strict & F.col("flow").isNotNull() & (F.lower(F.col("flow")) != F.lit("flow"))
     price = F.col("price")
-    # Narrow per-row inputs first: the grouping sets copy each row once per
-    # set, so only keys and small conditional values go into that copy.
-    inputs = rows.select(
-        "year",
-        "category",
-        "flow",
-        "country",
-        (strict & is_brazil(country)).cast("int").alias("i1"),
-        (strict & F.col("year").isNotNull()).cast("int").alias("i2"),
-        cat_ok.cast("int").alias("i3"),
-        flow_ok.cast("int").alias("i4"),
-        F.when(priced, price).alias("p5"),
-        F.when(export, price).alias("p7"),
-        F.when(y2016, F.struct(price.alias("v"), "line_id", "value")).alias("lo6"),
-        F.when(y2016, F.struct((-price).alias("v"), "line_id", "value")).alias("hi6"),
-        F.when(ranged, F.col("amount")).alias("a8"),
+    extreme = Observation("price extremes")
+    cheapest = F.when(y2016, F.struct(price.alias("v"), "line_id", "value"))
+    dearest = F.when(y2016, F.struct((-price).alias("v"), "line_id", "value"))
+    rows = rows.observe(extreme, F.min(cheapest).alias("low"), F.min(dearest).alias("high"))
+    keys = ["year", "category", "flow", "country"]
+    by_keys = rows.groupBy(*keys).agg(
+        F.count_if(strict & is_brazil(country)).alias("q1_n"),
+        F.count_if(strict & F.col("year").isNotNull()).alias("q2_n"),
+        F.count_if(cat_ok).alias("q3_n"),
+        F.count_if(flow_ok).alias("q4_n"),
+        *_price_parts(F.when(priced, price), "q5"),
+        *_price_parts(F.when(export, price), "q7"),
+        F.min(F.when(ranged, F.col("amount"))).alias("q8_min"),
+        F.max(F.when(ranged, F.col("amount"))).alias("q8_max"),
     )
     sets = [[], ["year"], ["category"], ["flow"], ["year", "country"]]
-    agg = inputs.groupingSets(sets, "year", "category", "flow", "country").agg(
+    agg = by_keys.groupingSets(sets, *keys).agg(
         F.grouping_id().alias("gid"),
-        F.sum("i1").alias("q1_n"),
-        F.sum("i2").alias("q2_n"),
-        F.sum("i3").alias("q3_n"),
-        F.sum("i4").alias("q4_n"),
-        price_total(F.col("p5")).alias("q5_total"),
-        F.count("p5").alias("q5_n"),
-        F.min("lo6").alias("q6_low"),
-        F.min("hi6").alias("q6_high"),
-        price_total(F.col("p7")).alias("q7_total"),
-        F.count("p7").alias("q7_n"),
-        F.min("a8").alias("q8_min"),
-        F.max("a8").alias("q8_max"),
+        *[F.sum(f"q{i}_n").alias(f"q{i}_n") for i in (1, 2, 3, 4, 5, 7)],
+        *[(F.sum(f"q{i}_whole") + F.sum(f"q{i}_rest")).alias(f"q{i}_total") for i in (5, 7)],
+        F.min("q8_min").alias("q8_min"),
+        F.max("q8_max").alias("q8_max"),
     )
     checkpoint_root(lines.sparkSession)
     agg = agg.checkpoint(eager=True)
@@ -263,14 +261,12 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
     def by(gid: int) -> DataFrame:
         return agg.where(F.col("gid") == gid)
 
-    extremes = by(gid_all).select(
-        F.array(
-            F.struct(F.lit(CHEAPEST_LABEL).alias("extreme"), F.col("q6_low.line_id").alias("line_id"),
-                     F.col("q6_low.value").alias("value"), F.col("q6_low.v").alias("price")),
-            F.struct(F.lit(DEAREST_LABEL).alias("extreme"), F.col("q6_high.line_id").alias("line_id"),
-                     F.col("q6_high.value").alias("value"), (-F.col("q6_high.v")).alias("price")),
-        ).alias("_x")
-    )
+    # Without any rows the observation is cut from the plan and never filled.
+    found = {"low": None, "high": None} if agg.isEmpty() else extreme.get
+    extremes = [
+        (label, row["line_id"], row["value"], sign * row["v"])
+        for label, row, sign in ((CHEAPEST_LABEL, found["low"], 1), (DEAREST_LABEL, found["high"], -1)) if row
+    ]
     return {
         "q1": agg.agg(
             F.coalesce(F.max(F.when(F.col("gid") == gid_all, F.col("q1_n"))), F.lit(0)).cast("long").alias("n")
@@ -281,7 +277,7 @@ def all_answers(lines: DataFrame) -> dict[str, DataFrame]:
         "q4": by(gid_flow).where(F.col("q4_n") > 0).select("flow", F.col("q4_n").cast("long").alias("n")),
         "q5": by(gid_year).where(F.col("q5_n") > 0).select(
             "year", (F.col("q5_total") / F.col("q5_n")).alias("avg_price"), F.col("q5_n").alias("n")),
-        "q6": extremes.select(F.inline("_x")).where(F.col("price").isNotNull()),
+        "q6": lines.sparkSession.createDataFrame(extremes, "extreme string, line_id long, value string, price double"),
         "q7": by(gid_year).where(F.col("q7_n") > 0).select(
             "year", (F.col("q7_total") / F.col("q7_n")).alias("avg_price"), F.col("q7_n").alias("n")),
         "q8": by(gid_yc).where(F.col("q8_min").isNotNull()).select(
