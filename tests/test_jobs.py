@@ -21,7 +21,8 @@ def _landing_text(tmp):
 def test_read_text_lines_numbers_lines(spark):
     tmp = tempfile.mkdtemp(prefix="tl-test-")
     path = _landing_text(tmp) + "/*"
-    landed = jobs.located(jobs.read_landed(spark, path), path)
+    lines = jobs.read_landed(spark, path)
+    landed = jobs.located(lines, lines)
     rows = landed.orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == list(range(1, len(EDGE_LINES) + 1))
     assert rows[4]["value"] == "   "
@@ -129,7 +130,7 @@ def test_line_numbers_across_many_splits(spark):
     try:
         landed = jobs.read_landed(spark, path)
         assert landed.rdd.getNumPartitions() > 3
-        rows = jobs.located(landed, path).select("src_file", "line_no", "value").collect()
+        rows = jobs.located(landed, landed).select("src_file", "line_no", "value").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 3 * 4000
@@ -168,3 +169,46 @@ def test_building_a_frame_from_text_runs_no_job(spark):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _made_up_line(country, year="2016"):
+    return f"{country};{year};010101;Tin;Export;5;;No Quantity;;01_metals"
+
+
+@pytest.mark.parametrize("split_bytes", ["134217728", "100"])
+def test_cleaned_lines_are_traced_to_file_and_line(spark, split_bytes):
+    """Any line break, a byte-order mark, nested folders and odd file names; splits change nothing."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="tl-test-"), "in put")
+    files = {
+        "a/2026-01-01/x.csv": "\ufeffCountry;Year\r\n\r\n" + _made_up_line("Peru") + "\r\n" + _made_up_line("Peru") + "\r\n",
+        "a/2026-01-02/x.csv": _made_up_line("Cuba") + "\r" + _made_up_line("Cuba", "1800") + "\r" + _made_up_line("Chad"),
+        "b+c/50% é.csv": "too;short\n\n" + _made_up_line("Mali") + "\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, name)), exist_ok=True)
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = jobs.trace_cleaned_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r.src_file, r.line_no, r.cleaned.split(";")[0]) for r in rows) == [
+        ("a/2026-01-01/x.csv", 3, "Peru"), ("a/2026-01-01/x.csv", 4, "Peru"),
+        ("a/2026-01-02/x.csv", 1, "Cuba"), ("a/2026-01-02/x.csv", 3, "Chad"),
+        ("b+c/50% é.csv", 3, "Mali"),
+    ]
+
+
+def test_cleaned_folder_loads_typed_only_if_every_line_has_ten_fields(spark):
+    folder = tempfile.mkdtemp(prefix="tl-test-")
+    with open(os.path.join(folder, "part-0"), "w", encoding="utf-8") as fh:
+        fh.write("Peru;2015;010101;Unknown;Export;-1.0;-1;No Quantity;2.5;01_metals\n" * 2)
+    row = ("Peru", 2015, "010101", None, "Export", -1.0, None, "No Quantity", 2.5, "01_metals")
+    assert [tuple(r) for r in jobs.load_cleaned_folder(spark, folder).collect()] == [row, row]
+    with open(os.path.join(folder, "part-1"), "w", encoding="utf-8") as fh:
+        fh.write("Peru;2015\n")
+    with pytest.raises(qa.WidthAuditError):
+        jobs.load_cleaned_folder(spark, folder)

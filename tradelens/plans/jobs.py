@@ -12,6 +12,8 @@
 * ``typed``: the typed cleaned transactions as Parquet (replacing).
 * ``typed-names``, ``typed-weights``: as ``typed``, with agreed names, or with
   missing weights estimated.
+* ``trace``: the cleaned lines of a folder of text files as Parquet, each with its
+  file and line number (replacing).
 * ``malformed``: ``file:line`` locations of lines without ten fields.
 * ``audit-store``: width audit of a cleaned store; fails when a line is bad.
 * ``typed-store``: the typed rows of a cleaned store as Parquet (replacing).
@@ -46,7 +48,7 @@ from tradelens.plans.reports import QUESTIONS, write_reports
 from tradelens.session import build_session
 from tradelens.sinks.text import audit_folder, line_locations, write_lines
 from tradelens.sources.fields import read_cleaned
-from tradelens.sources.tables import number_lines, read_text_lines, spread
+from tradelens.sources.tables import number_lines, path_below, read_text_lines, spread
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
@@ -56,9 +58,9 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_text_lines(spark, path))
 
 
-def located(rows: DataFrame, path: str) -> DataFrame:
-    """Landed rows with their line numbers, which text files do not carry themselves."""
-    return rows if path.rstrip("/").endswith(".parquet") else number_lines(rows, path)
+def located(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` taken from landed ``lines``, with the line numbers that text files do not carry themselves."""
+    return number_lines(rows, lines) if "split_start" in lines.columns else rows
 
 
 def clean_job(spark: SparkSession, input_path: str, output: str, single_file: str | None = None) -> dict:
@@ -83,6 +85,22 @@ def clean_job(spark: SparkSession, input_path: str, output: str, single_file: st
     return {"counters": counters, "lines": audit[0], "bad": audit[1]}
 
 
+def trace_cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned lines of all text files below ``folder``: src_file (its path there), line_no, cleaned.
+
+    ``line_no`` counts all physical lines of the file, headers and rejected ones included.
+    Repeated lines and files that were delivered again stay.
+    """
+    lines = read_landed(spark, folder)
+    cleaned = located(c.clean_lines(lines, keep=("line_id", "src_file", "line_no")), lines)
+    return cleaned.select(path_below(folder).alias("src_file"), "line_no", "cleaned")
+
+
+def write_traced_lines(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the cleaned lines with their file and line number as Parquet, replacing earlier output."""
+    trace_cleaned_lines(spark, folder).write.mode("overwrite").parquet(output)
+
+
 def amount_range_job(spark: SparkSession, input_path: str, output: str) -> None:
     """``year,country<TAB>Min: x | Max: y`` lines ordered by year then country;
     fails when ``output`` exists."""
@@ -92,7 +110,8 @@ def amount_range_job(spark: SparkSession, input_path: str, output: str) -> None:
 
 def quarantine_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Write the rejected lines as Parquet, replacing earlier output."""
-    located(c.quarantine(read_landed(spark, input_path)), input_path).write.mode("overwrite").parquet(output)
+    lines = read_landed(spark, input_path)
+    located(c.quarantine(lines), lines).write.mode("overwrite").parquet(output)
 
 
 def typed_job(spark: SparkSession, input_path: str, output: str) -> None:
@@ -114,7 +133,8 @@ def write_filled_weights(spark: SparkSession, input_path: str, output: str) -> N
 
 def malformed_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Write ``file:line`` of every line without ten fields (replacing)."""
-    bad = located(qa.malformed_lines(read_landed(spark, input_path)), input_path)
+    lines = read_landed(spark, input_path)
+    bad = located(qa.malformed_lines(lines), lines)
     write_lines(line_locations(bad), output, column="location", mode="overwrite")
 
 
@@ -142,6 +162,16 @@ def write_typed_store(spark: SparkSession, store_path: str, output: str) -> None
     read_cleaned(_stored_lines(spark, store_path)).write.mode("overwrite").parquet(output)
 
 
+def load_cleaned_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten typed fields of every line in a text folder that ``clean`` wrote, sentinels as NULL.
+
+    The folder is audited first: :class:`~tradelens.operators.quality.WidthAuditError`
+    is raised if a line lacks exactly ten fields.
+    """
+    qa.require_width(audit_folder(spark, folder))
+    return read_cleaned(_stored_lines(spark, folder), keep=())
+
+
 # --------------------------------------------------------- store versions
 
 
@@ -202,7 +232,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tradelens", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=[
         "clean", "amount-range", "reports", "quarantine", "typed", "malformed", "audit-store", "typed-store",
-        "typed-names", "typed-weights", "fire", "dedupe-store", "upsert-store", "append-store",
+        "typed-names", "typed-weights", "trace", "fire", "dedupe-store", "upsert-store", "append-store",
     ])
     parser.add_argument("input")
     parser.add_argument("output", nargs="?")
@@ -229,6 +259,8 @@ def main(argv: list[str] | None = None) -> int:
             write_standard_names(spark, args.input, args.output)
         elif args.command == "typed-weights":
             write_filled_weights(spark, args.input, args.output)
+        elif args.command == "trace":
+            write_traced_lines(spark, args.input, args.output)
         elif args.command == "malformed":
             malformed_job(spark, args.input, args.output)
         elif args.command == "audit-store":

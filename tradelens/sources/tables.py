@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.staging import pinned
@@ -58,40 +60,37 @@ def fire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fire_lines")
 
 
-def _tagged_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Scan delimited text files (a file, a glob, or a folder with all its subfolders) into landed-line rows.
+
+    Returns line_id, src_file, line_no, value, arrived_at (the file's modification
+    time) and split_start (where the file split that holds the line begins).
+    ``line_no`` is NULL until :func:`number_lines` fills it in, which needs another look
+    at the files.  A line break is ``\\n``, ``\\r\\n`` or ``\\r``; the break itself is
+    removed, and so is a byte-order mark that opens a file.
+    """
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("src_file"),
+        F.lit(None).cast("long").alias("line_no"),
         "value",
-        F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan delimited text files (a file, folder or glob) into landed-line rows.
-
-    Returns line_id, src_file, line_no, value and arrived_at (the file's
-    modification time).  ``line_no`` is NULL until :func:`number_lines` fills it in,
-    which needs another look at the files.  A line break is ``\\n``, ``\\r\\n`` or
-    ``\\r``; the break itself is removed.
-    """
-    return _tagged_text(spark, path).select(
-        "line_id", "src_file", F.lit(None).cast("long").alias("line_no"), "value", "arrived_at"
-    )
-
-
-def number_lines(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` of :func:`read_text_lines` with their 1-based number in the file.
+def number_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows``, taken from ``lines`` of :func:`read_text_lines`, with their 1-based number in the file.
 
     Filter first: only the rows left are joined.  Ids rise within a file split, so
     a line's number follows from its id and the rows of the file's earlier splits,
-    a table with one row per split.  Nothing is sorted globally.
+    a table with one row per split.  Nothing is sorted globally.  Both sides come from
+    the one listing of files in ``lines``, so a file that lands meanwhile changes nothing.
     """
-    splits = _tagged_text(rows.sparkSession, path).groupBy("src_file", "block_start").agg(
+    splits = lines.groupBy("src_file", "split_start").agg(
         F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("lines")
     )
-    in_file = Window.partitionBy("src_file").orderBy("block_start")
+    in_file = Window.partitionBy("src_file").orderBy("split_start")
     splits = splits.select(
         F.col("src_file").alias("_file"), "first_id", "lines",
         (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
@@ -99,3 +98,13 @@ def number_lines(rows: DataFrame, path: str) -> DataFrame:
     place = F.col("line_id") - F.col("first_id")
     found = rows.join(splits, (F.col("src_file") == F.col("_file")) & (place >= 0) & (place < F.col("lines")))
     return found.withColumn("line_no", F.col("lines_before") + place + 1).select(*rows.columns)
+
+
+def path_below(folder: str) -> Column:
+    """``src_file`` of :func:`read_text_lines` as a plain path relative to ``folder`` (an absolute path or URI)."""
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root = re.sub("/+", "/", re.sub(scheme, "", folder)).rstrip("/") + "/"
+    # File paths are percent-encoded, with a plus sign left as it is.
+    decoded = F.url_decode(F.replace("src_file", F.lit("+"), F.lit("%2B")))
+    full = F.regexp_replace(F.regexp_replace(decoded, scheme, ""), "^/+", "/")
+    return F.when(F.startswith(full, F.lit(root)), F.substring(full, len(root) + 1, 1 << 30)).otherwise(full)
