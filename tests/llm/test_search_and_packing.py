@@ -108,3 +108,10 @@ def test_top_matches_equal_brute_force(spark):
     assert {tuple(r) for r in top_matches(frame, queries).collect()} == wanted
     assert top_matches(frame.limit(0), queries).collect() == []
     assert top_matches(frame, queries.limit(0)).collect() == []
+
+
+def test_repeated_rows_in_a_search(spark):
+    rows = [(7, [1.0, 1.0])] * 5 + [(i, [i / 100, 0.5]) for i in range(20, 60)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = top_matches(frame, frame.where("vec_id in (7, 20)"), k=6).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found] == [59, 58, 57, 56, 55, 54] + [7] * 5 + [59]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.session import table_path
@@ -109,13 +109,16 @@ class SlicedBlock:
             for b in range(SLICE_BITS):
                 if len(used):
                     weighted[bit + b].append(slices[b][used])
-        if bits and len(self.ids) > k + 1:
+        others = self.ids != query_id
+        if bits and others.sum() > k:
+            alive = self.alive.copy()
+            for own in np.flatnonzero(~others).tolist():
+                alive[own >> 6] &= ~np.uint64(1 << (own & 63))
             # One unit of a component's upper bits stands for less than one more unit.
-            rows = select_top(add_slices(weighted), self.alive, k + 1, int(size.sum()))
+            rows = select_top(add_slices(weighted), alive, k, int(size.sum()))
             places = np.flatnonzero(np.unpackbits(rows.view(np.uint8), bitorder="little"))
         else:
-            places = np.arange(len(self.ids))
-        places = places[self.ids[places] != query_id]
+            places = np.flatnonzero(others)
         scores = self.vectors[places] @ query
         order = np.lexsort((self.ids[places], -scores))[:k]
         return self.ids[places][order], scores[order]
@@ -127,13 +130,14 @@ def top_matches(
     """The k vectors with the highest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Components count as floor(scale * x).  Ties go to the smaller id; a query never finds its
-    own id.  Rows without an id or with a NULL or non-finite component take no part, nor do
-    vectors whose length differs from the query's.  A repeated row is found as often as it occurs.
+    own id, and a repeated query counts once.  Rows without an id or with a NULL or non-finite
+    component take no part, nor do vectors whose length differs from the query's.  A repeated
+    row is found as often as it occurs.
     ``queries`` is compared with all vectors, a block of bounded size at a time.
     """
     usable = lambda df: df.select(F.col(key).cast("long").alias("id"), quantised(vector, scale).alias("x")) \
         .where("id is not null and x is not null and size(x) > 0")
-    vectors, queries = usable(vectors), usable(queries)
+    vectors, queries = usable(vectors), usable(queries).dropDuplicates(["id"])
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     schema = "query_id long, vec_id long, score long"
     found = None
@@ -154,10 +158,11 @@ def top_matches(
 
         part = vectors.mapInArrow(search, schema)
         found = part if found is None else found.unionByName(part)
-    # Each block of vectors gives at most k rows for a query; the best of these are the result.
-    best = F.slice(F.sort_array(F.collect_list(F.struct(F.col("score"), (-F.col("vec_id")).alias("v"))), asc=False), 1, k)
-    return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "hit")) \
-        .select("query_id", (F.col("rank") + 1).alias("rank"), (-F.col("hit.v")).alias("vec_id"), F.col("hit.score").alias("score"))
+    # Each block of vectors gives at most k rows for a query.  Spark limits these to the
+    # best k of each task before it shuffles them.
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+        .select("query_id", "rank", "vec_id", "score")
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
