@@ -35,6 +35,15 @@ def test_language_model_without_rows_or_training(spark):
     assert all(r.n_known == 0 and r.score < 0 for r in score_documents(docs, F.lit(False)).collect())
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    phrases = [prose(i, 12).split() for i in range(40)]
+    texts = [" ".join(p) for p in phrases for _ in range(60)]
+    mixed = [" ".join(random.Random(i).sample(p, len(p))) for i, p in enumerate(phrases)]
+    docs = documents(spark, texts + [" ".join(p) for p in phrases] + mixed)
+    got = [r.score for r in score_documents(docs, F.col("doc_id") < len(texts)).orderBy("doc_id").collect()[len(texts) :]]
+    assert all(ordered > other + 1 for ordered, other in zip(got[:40], got[40:]))
+
+
 def test_quality_rejects_junk_and_keeps_clean_text(spark):
     # Made-up junk: symbols strung between words.
     junk = ["### $$$ ".join(prose(i, 60).split()) for i in range(10)]

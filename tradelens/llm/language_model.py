@@ -1,13 +1,15 @@
 """Language-model scores of documents from a weighted backoff automaton.
 
-The model predicts a text symbol by symbol: the characters' bytes in lower case, a
-mark after each word and one after the text.  Counts of symbol n-grams over all training
-documents make its states: one for each context seen often enough.  Each state has its
-own smoothed arcs and a failure arc to the context without its oldest symbol; the weight
-of a symbol that a state has not seen is that of the failure arc times what the next
-state gives it.  Scoring is one left-to-right walk that carries the state and adds up the
-arcs' log probabilities.  Each word's probability is then mixed with its frequency as a
-whole.  The probabilities of all texts add up to 1, unseen words included.
+The model predicts a text word by word, up to a mark for its end.  Its states are the
+runs of words that training documents hold, each standing for the words just before the
+next one.  A state has an arc for every word seen after it, and a failure arc to the state
+without its oldest word.  The shortest state knows the words' frequencies; its failure arc
+leads to states of the symbols within a word, which spell every word, unseen ones
+included.  An arc's count is weighed against what the failure arc gives the same word, so
+the probabilities of all texts add up to 1.
+
+Every run seen in training is a state.  The states are dealt to shards, and each part of
+the corpus asks the shards for those that its texts pass through.
 
 A word-count baseline comes with each score, as a yardstick: add-one smoothed counts of
 whole words over the same training documents.
@@ -24,107 +26,121 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm import parts
-from tradelens.llm.symbols import BITS, END, SYMBOLS, Alphabet, count_bytes, count_grams, merge_counts, spell
-from tradelens.llm.words import BLANK_SEPARATED_LOWER, Words, chunks, in_part, scan
-from tradelens.session import checkpoint_root, table_path
+from tradelens.llm.symbols import merge_counts
+from tradelens.llm.words import BLANK_SEPARATED_LOWER, chunks, in_part, mix, scan
+from tradelens.session import table_path
 
-#: Symbols of an n-gram, and the most states an automaton has.
-ORDER, MAX_STATES = 6, 40_000
+#: Words, and symbols of one word, in the longest n-gram.
+WORD_ORDER, SYMBOL_ORDER = 3, 6
+#: What each word's count gives away to unseen words.
 DISCOUNT = 0.75
-#: Share of whole-word frequencies in a token's probability; the rest is the automaton's.
-WORD_SHARE = 0.9
-#: Symbols that one lane of the walk covers; all lanes of a batch advance together.
-LANE = 256
+#: How many observations the failure arc of a longer state counts for.
+WORD_PRIOR, SYMBOL_PRIOR = 300.0, 20.0
+
+#: The symbol after a word's bytes; a text's end is spelled as an empty word.
+_WORD_END = 10
+#: Stands for the end of a text among the words, and for what is before its first word.
+_END_KEY = np.uint64(0x5E0F7E57)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Set in all keys but those of single words.
+_NOT_A_WORD = np.uint64(1 << 63)
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of each key among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    found = encoded.dictionary.to_numpy()
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int32)
+    rank[order] = np.arange(len(found), dtype=np.int32)
+    return found[order], rank[encoded.indices.to_numpy()]
+
+
+def symbol_keys(codes: np.ndarray, size: int) -> np.ndarray:
+    """Keys of the last ``size`` symbols of runs that have a byte for each symbol."""
+    last = codes & np.uint64((1 << 8 * size) - 1)
+    return mix(last | np.uint64(size << 8 * SYMBOL_ORDER)) | _NOT_A_WORD
+
+
+def weigh(arc: np.ndarray, state: np.ndarray, prior: float, failure: np.ndarray) -> np.ndarray:
+    """Log probability of an arc seen ``arc`` times in a state seen ``state`` times; ``failure`` is what the next gives."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(arc), np.log(prior) + failure) - np.log(state + prior)
 
 
 @dataclass
-class Automaton:
-    """Failure arcs are worked in: each state has a weight and a successor for every symbol."""
-
-    alphabet: Alphabet
-    weight: np.ndarray  # log10 probability, by state and symbol
-    successor: np.ndarray
-    start: int
-
-    def score(self, words: Words) -> np.ndarray:
-        """log10 probability of each word and END after all before it in its text: one walk over the symbols."""
-        spelled = spell(words, self.alphabet)
-        symbols = spelled.symbols
-        if not len(symbols):
-            return np.zeros(0)
-        warm = ORDER - 1
-        lanes = -(-len(symbols) // LANE)
-        run = np.full(warm + lanes * LANE, END, np.int64)
-        run[warm : warm + len(symbols)] = symbols
-        gained = np.empty((LANE, lanes), np.float32)
-        weight, successor = self.weight.ravel(), self.successor.ravel()
-        state = np.full(lanes, self.start)
-        # A state depends on the last ORDER - 1 symbols only, so a lane that starts
-        # that much early has caught up with the walk when its own symbols begin.
-        state[1:] = 0
-        at = np.arange(lanes) * LANE
-        for k in range(-warm, LANE):
-            arc = state * SYMBOLS + run[at + k + warm]
-            if k >= 0:
-                gained[k] = weight[arc]
-            state = successor[arc]
-        return np.add.reduceat((gained.T.ravel()[: len(symbols)] + spelled.rare).astype(float), spelled.token)
-
-
-def build_automaton(grams: DataFrame, alphabet: Alphabet, max_states: int = MAX_STATES) -> Automaton:
-    """States for the contexts seen most often, with interpolated absolute discounting.
-
-    Only the arcs of at most ``max_states`` contexts come to the driver; the counts
-    themselves stay in the cluster.
-    """
-    context = F.shiftright("gram", BITS)
-    levels = [
-        grams.groupBy((F.col("gram").bitwiseAND((1 << BITS * (k + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        .withColumn("k", F.lit(k))
-        for k in range(ORDER)
-    ]
-    counted = levels[0]
-    for level in levels[1:]:
-        counted = counted.unionByName(level)
-    counted = counted.withColumn("context", context)
-    seen = counted.groupBy("k", "context").agg(F.sum("n").alias("total"))
-    top = seen.orderBy(F.desc("total"), "k", "context").limit(max_states + 1).toPandas()
-    top = list(zip(top["k"].tolist(), top["context"].tolist(), top["total"].tolist()))
-    least = top[-1][2] if len(top) > max_states else 0
-    kept = {(k, c) for k, c, total in top if total > least or k == 0} or {(0, 0)}
-    states = sorted(kept)
-    number = {s: i for i, s in enumerate(states)}
-    chosen = grams.sparkSession.createDataFrame(states, "k int, context long")
-    arcs = counted.join(F.broadcast(chosen), ["k", "context"]).select("k", "context", "gram", "n").toPandas()
-
-    n = np.zeros((len(states), SYMBOLS), np.float32)
-    rows = np.array([number[s] for s in zip(arcs["k"], arcs["context"])], np.int64)
-    n[rows, arcs["gram"].to_numpy(np.int64) & (SYMBOLS - 1)] = arcs["n"]
-    total = np.maximum(n.sum(axis=1, keepdims=True), 1e-9)
-    back = np.minimum(n, DISCOUNT).sum(axis=1, keepdims=True) / total
-    back[total[:, 0] < 1] = 1.0
-    own = np.maximum(n - DISCOUNT, 0) / total
-    chance, successor = np.empty_like(own), np.zeros(own.shape, np.int32)
-    chance[0] = own[0] + back[0] / SYMBOLS
-    for i, (k, c) in enumerate(states):
-        if k:  # the context without its oldest symbol is as frequent, so it has a state
-            failure = number[k - 1, c & ((1 << BITS * (k - 1)) - 1)]
-            chance[i] = own[i] + back[i] * chance[failure]
-            successor[i] = successor[failure]
-        # Successors one symbol longer than this context go before shorter ones.
-        longer = [number.get((k + 1, (c << BITS) + s), -1) for s in range(SYMBOLS)]
-        successor[i] = np.where(np.array(longer) >= 0, longer, successor[i])
-    start = max(i for i, (k, c) in enumerate(states) if c == 0)
-    successor[:, END] = start
-    return Automaton(alphabet, np.log10(chance), successor, start)
-
-
-def train(texts: DataFrame) -> tuple[Automaton, int]:
-    """An automaton trained on every row of ``texts`` (column ``text``; NULL: empty), and their tokens."""
-    checkpoint_root(texts.sparkSession)
-    counts, tokens = count_bytes(texts, BLANK_SEPARATED_LOWER)
-    alphabet = Alphabet.of(counts, BLANK_SEPARATED_LOWER)
-    return build_automaton(count_grams(texts, alphabet, ORDER).checkpoint(), alphabet), tokens
+class Tokens:
+    """The words of some texts, each text followed by an end, and how each distinct one is spelled."""
+
+    text: np.ndarray  # the text of each token
+    place: np.ndarray  # within its text
+    kind: np.ndarray  # the distinct token that it is
+    spelled: np.ndarray  # where each distinct token's symbols begin
+    run: np.ndarray  # the distinct run of symbols that ends with each symbol
+    runs: np.ndarray
+    keys: np.ndarray  # the distinct n-grams of words and symbols
+    gram: np.ndarray  # for each length and token, then for each length and run, its n-gram
+
+    @staticmethod
+    def of(texts: pa.Array) -> Tokens:
+        words = scan(texts, BLANK_SEPARATED_LOWER)
+        ends, size = words.first[1:], words.count + 1
+        tokens = np.insert(words.hash & ~_NOT_A_WORD, ends, _END_KEY)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(size) - size, size)
+        grams = [tokens]
+        for k in range(1, WORD_ORDER):
+            earlier = np.append(_END_KEY, grams[-1][:-1])
+            earlier[place == 0] = _END_KEY
+            # Only one end stands before a text: an n-gram that would need more is the last word alone.
+            grams.append(np.where(place >= k - 1, mix(earlier * _STEP + tokens) | _NOT_A_WORD, tokens))
+
+        kinds, kind = distinct(tokens)
+        example = np.empty(len(kinds), np.int64)
+        example[kind] = np.arange(len(tokens))
+        start, end = np.insert(words.start, ends, 0)[example], np.insert(words.end, ends, 0)[example]
+        length = end - start + 1
+        spelled = np.cumsum(length) - length
+        within = np.arange(length.sum()) - np.repeat(spelled, length)
+        symbols = np.full(len(within), _WORD_END, np.uint64)
+        inside = within < np.repeat(length - 1, length)
+        symbols[inside] = BLANK_SEPARATED_LOWER[words.data[(np.repeat(start, length) + within)[inside]]]
+        codes = symbols.copy()
+        for k in range(1, SYMBOL_ORDER):
+            codes[k:] |= np.where(within[k:] >= k, symbols[:-k], 0).astype(np.uint64) << np.uint64(8 * k)
+        runs, run = distinct(codes)
+        keys, gram = distinct(np.concatenate([*grams, *(symbol_keys(runs, k + 1) for k in range(SYMBOL_ORDER))]))
+        return Tokens(np.repeat(np.arange(len(size)), size), place, kind, spelled, run, runs, keys, gram)
+
+    def seen(self, trained: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """How often each key, and how many tokens, texts and symbols, the texts with ``trained`` hold."""
+        token = trained[self.text].astype(np.int64)
+        kinds = np.bincount(self.kind, token, len(self.spelled))
+        runs = np.bincount(self.run, np.repeat(kinds, np.diff(self.spelled, append=len(self.run))), len(self.runs))
+        times = [token, *(token * (self.place >= k - 1) for k in range(1, WORD_ORDER)), *[runs] * SYMBOL_ORDER]
+        counts = np.bincount(self.gram, np.concatenate(times), len(self.keys)).astype(np.int64)
+        return counts, [int(token.sum()), int(trained.sum()), int(runs.sum())]
+
+    def score(self, totals: np.ndarray, tokens: int, texts: int, symbols: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's count and log10 probability, given the counts of ``keys`` and the sizes of the training."""
+        counts = totals[self.gram]
+        by_word = counts[: WORD_ORDER * len(self.place)].reshape(WORD_ORDER, -1)
+        by_run = counts[WORD_ORDER * len(self.place) :].reshape(SYMBOL_ORDER, -1)
+        chance = weigh(by_run[0], symbols, SYMBOL_PRIOR, -np.log(256))
+        before = self.runs >> np.uint64(8)
+        for k in range(1, SYMBOL_ORDER):
+            last = before & np.uint64((1 << 8 * k) - 1)
+            at = np.minimum(np.searchsorted(self.keys, symbol_keys(before, k)), len(self.keys) - 1)
+            chance = weigh(by_run[k], np.where(last == 0, tokens, totals[at]), SYMBOL_PRIOR, chance)
+        chance = np.add.reduceat(chance[self.run], self.spelled)[self.kind]
+        if tokens:
+            with np.errstate(divide="ignore"):
+                own = np.log(np.maximum(by_word[0] - DISCOUNT, 0))
+            chance = np.logaddexp(own, np.log(DISCOUNT * kinds) + chance) - np.log(tokens)
+        for k in range(1, WORD_ORDER):
+            state = np.append(0, by_word[k - 1][:-1])
+            state[self.place == 0] = texts
+            chance = np.where(self.place >= k - 1, weigh(by_word[k], state, WORD_PRIOR, chance), chance)
+        return by_word[0], chance / np.log(10)
 
 
 SCORES = T.StructType([
@@ -132,19 +148,11 @@ SCORES = T.StructType([
     T.StructField("trained", T.BooleanType()),
     T.StructField("n_tokens", T.LongType()),
     T.StructField("n_known", T.LongType()),
-    T.StructField("log_counts", T.DoubleType()),
+    T.StructField("train_tokens", T.LongType()),
+    T.StructField("base_score", T.DoubleType()),
     T.StructField("score", T.DoubleType()),
 ])
 _ANSWERS = T.StructType([*parts.MESSAGE.fields, T.StructField("kinds", T.LongType())])
-#: Stands for the end of a text among the words.
-_END_KEY = np.uint64(0x5E0F7E57)
-
-
-def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts (words, then an end) and the text of each."""
-    n = len(words.first) - 1
-    tokens = np.insert(words.hash, words.first[1:], _END_KEY)
-    return tokens, np.repeat(np.arange(n), words.count + 1)
 
 
 def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,66 +166,64 @@ def score_documents(docs: DataFrame, training: Column, doc_id: str = "doc_id", t
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("trained"))
-    automaton, train_tokens = train(docs.where("trained").select("text"))
-    automaton = docs.sparkSession.sparkContext.broadcast(automaton)
     n = parts.part_count(docs, "text")
     dealt = docs.withColumn("part", parts.by_hash("doc_id", n)).repartition("part")
+    # The first three stand for the numbers of tokens, texts and symbols.  As they are
+    # consecutive, every shard owns one and so answers every part.
+    sizes = np.arange(max(n, 3)).astype(np.uint64) | _NOT_A_WORD
 
     def ask(table: pa.Table) -> pa.Table:
-        """Each word of the part once, with its count over the part's training texts."""
-        keys, counts = [], []
+        """Each n-gram of the part once, with its count over the part's training texts."""
+        size = np.zeros(len(sizes), np.int64)
+        counted = []
         for piece in chunks(table.combine_chunks(), "text"):
-            tokens, text_of = _keys(scan(piece["text"], BLANK_SEPARATED_LOWER))
-            found, inverse = np.unique(tokens, return_inverse=True)
-            keys.append(found)
-            counts.append(np.bincount(inverse, np.asarray(piece["trained"])[text_of], len(found)))
-        (keys, counts), = merge_counts(list(zip(keys, counts)))
+            tokens = Tokens.of(piece["text"])
+            counts, more = tokens.seen(np.asarray(piece["trained"]))
+            size[:3] += more
+            counted.append((tokens.keys, counts))
+        (keys, counts), = merge_counts([(sizes, size), *counted])
         return parts.messages(parts.part_of(table), keys, counts, n)
 
     def answer(table: pa.Table) -> pa.Table:
-        """For each part, the counts over all parts in the order of its keys."""
+        """For each part, the counts over all parts in the order of its keys, and the shard's number of known words."""
         keys, row = parts.unpacked(table, "keys", np.uint64)
         counts, _ = parts.unpacked(table, "values", np.int64)
-        _, inverse = np.unique(keys, return_inverse=True)
-        total = np.bincount(inverse, counts).astype(np.int64)
+        found, place = distinct(keys)
+        total = np.bincount(place, counts).astype(np.int64)
+        kinds = int(((total > 0) & (found < _NOT_A_WORD)).sum())
         cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
-        sums = total[inverse]
+        sums = total[place]
         shard = table["shard"][0].as_py()
-        rows = [(shard, p, b"", sums[a:b].tobytes(), None) for p, a, b in zip(table["part"].to_pylist(), cuts, cuts[1:])]
-        return parts.table_of([*rows, (shard, None, None, None, int((total > 0).sum()))], _ANSWERS)
+        return parts.table_of([
+            (shard, p, b"", sums[a:b].tobytes(), kinds) for p, a, b in zip(table["part"].to_pylist(), cuts, cuts[1:])
+        ], _ANSWERS)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         pieces = list(chunks(table.combine_chunks(), "text"))
-        scanned = [scan(piece["text"], BLANK_SEPARATED_LOWER) for piece in pieces]
-        keys = np.unique(np.concatenate([np.unique(_keys(w)[0]) for w in scanned]))
+        scanned = [Tokens.of(piece["text"]) for piece in pieces]
+        keys = np.unique(np.concatenate([sizes, *(tokens.keys for tokens in scanned)]))
         totals = np.zeros(len(keys), np.int64)
         found = dict(zip(answers["shard"].to_pylist(), answers["values"].to_pylist()))
         for shard, at in parts.by_shard(keys, n):
             totals[at] = np.frombuffer(found[shard], np.int64)
-        logs, out = np.log10(totals + 1.0), []
-        for piece, words in zip(pieces, scanned):
-            tokens, text_of = _keys(words)
-            place, n_texts = np.searchsorted(keys, tokens), piece.num_rows
+        train_tokens, texts, symbols = totals[np.searchsorted(keys, sizes[:3])].tolist()
+        kinds, out = sum(answers["kinds"].to_pylist()), []
+        for piece, tokens in zip(pieces, scanned):
+            seen, logs = tokens.score(totals[np.searchsorted(keys, tokens.keys)], train_tokens, texts, symbols, kinds)
+            n_texts = piece.num_rows
+            base = np.log10((seen + 1) / (train_tokens + kinds + 1))
             out.append(pa.Table.from_arrays([
                 piece["doc_id"], piece["trained"],
-                pa.array(words.count + 1, pa.int64()),
-                pa.array(np.bincount(text_of, totals[place] > 0, n_texts).astype(np.int64)),
-                pa.array(np.bincount(text_of, logs[place], n_texts)),
-                pa.array(np.bincount(text_of, np.log10(
-                    (1 - WORD_SHARE) * 10 ** automaton.value.score(words)
-                    + WORD_SHARE * totals[place] / max(train_tokens, 1) + 1e-300), n_texts)),
+                pa.array(np.bincount(tokens.text, minlength=n_texts).astype(np.int64)),
+                pa.array(np.bincount(tokens.text, seen > 0, n_texts).astype(np.int64)),
+                pa.array(np.full(n_texts, train_tokens, np.int64)),
+                pa.array(np.bincount(tokens.text, base, n_texts)),
+                pa.array(np.bincount(tokens.text, logs, n_texts)),
             ], names=SCORES.names))
         return pa.concat_tables(out)
 
     answers = dealt.groupBy("part").applyInArrow(ask, parts.MESSAGE).groupBy("shard").applyInArrow(answer, _ANSWERS)
-    kinds = answers.agg(F.coalesce(F.sum("kinds"), F.lit(0)).alias("kinds"))
-    scored = dealt.groupBy("part").cogroup(answers.where("part is not null").groupBy("part")).applyInArrow(score, SCORES)
-    return scored.crossJoin(F.broadcast(kinds)).select(
-        "doc_id", "trained", "n_tokens", "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.col("kinds") + (train_tokens + 1))).alias("base_score"),
-        "score",
-    )
+    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, SCORES)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
