@@ -89,6 +89,16 @@ def test_personal_data_kinds():
     assert find_spans("1" * 200_000 + "@" * 20_000 + "a" * 200_000) == []
 
 
+def test_ibans_before_capitals_and_numbers():
+    # Well-known test numbers in made-up sentences.
+    gb, de = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    for text, ibans in (
+        (f"IBAN {gb} BIC DEUTDEFF", [gb]), (f"{de} 2024", [de]), (f"{de} {gb} EUR", [de, gb]), (f"NR12 {de} A", [de]),
+        (f"{de}7 2024", []),
+    ):
+        assert [text[s["start"] : s["end"]] for s in find_spans(text) if s["kind"] == "iban"] == ibans
+
+
 def test_personal_data_columns(spark):
     docs = documents(spark, ["write a@b.example", None, "plain"]).withColumn("personal_data", F.lit(1))
     found = with_personal_data(docs).orderBy("doc_id").collect()

@@ -55,6 +55,28 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Countries by the number of characters in their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_LENGTH = {country: n for n, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?0[0-9]{2,4}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9.-])")
 _CONTEXT = {kind: re.compile(r"\b(?:" + "|".join(words.split()) + ")", re.I) for kind, (_, _, words) in RULES.items()}
 _DIGIT = re.compile("[0-9]")
@@ -75,6 +97,22 @@ def iban_valid(text: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Valid IBANs.  The pattern also takes capitals and numbers that follow one, so its match may end too late."""
+    m = _IBAN.search(text)
+    while m:
+        known, size, done = _IBAN_LENGTH.get(m[0][:2]), len(m[0].replace(" ", "")), m.start() + 1
+        for end in range(m.end(), m.start(), -1):
+            if text[end - 1] == " ":
+                continue
+            if (end == m.end() or text[end] == " ") and known in (None, size) and iban_valid(text[m.start() : end]):
+                yield m.start(), end
+                done = end
+                break
+            size -= 1
+        m = _IBAN.search(text, done)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses, found from their ``@`` outwards so that long runs of text stay linear."""
     done, at = 0, text.find("@")
@@ -113,9 +151,8 @@ def propose(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if iban_valid(m[0]):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for span in short:
         yield "short_card", *span
     for m in _LOCAL_PHONE.finditer(text):
