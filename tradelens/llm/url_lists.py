@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Path segments that an entry may name, and the copies of each entry among which the
-#: captures of one busy host are split.
-PATH_DEPTH, SALTS = 3, 16
+#: Copies of each entry among which the captures of one busy host are split.
+SALTS = 16
 
 
 def active_intervals(changes: DataFrame) -> DataFrame:
@@ -33,12 +32,12 @@ def active_intervals(changes: DataFrame) -> DataFrame:
 
 
 def url_entries(url: Column) -> Column:
-    """All entries that would match a URL: its host, parent domains, and the host with its first path segments."""
+    """All entries that would match a URL: its host, parent domains, and the host with each beginning of its path."""
     host = F.lower(F.try_parse_url(url, F.lit("HOST")))
     labels = F.split(host, "[.]")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     steps = F.filter(F.split(F.coalesce(F.try_parse_url(url, F.lit("PATH")), F.lit("")), "/"), lambda s: s != "")
-    depth = F.least(F.size(steps), F.lit(PATH_DEPTH))
+    depth = F.size(steps)
     paths = F.transform(
         F.when(depth > 0, F.sequence(F.lit(1), depth)).otherwise(F.array().cast("array<int>")),
         lambda i: F.concat_ws("/", host, F.lower(F.array_join(F.slice(steps, 1, i), "/"))),
