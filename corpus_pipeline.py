@@ -25,9 +25,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    others = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, if any has one."""
+    # Ids may repeat or be missing, so each row gets a number, written once so that it stays the same.
+    where = scratch_path(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(where)
+    rows = spark.read.parquet(where)
+    groups = near_duplicate_groups(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
