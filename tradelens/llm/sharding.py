@@ -1,11 +1,11 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked, and so are those that share a line.  Each link key
-(a text or a line) counts the shards of the documents that hold it.  In every round, a
-document sees these counts and prefers the shard where most of its neighbours are; a line
-that many documents share ties each of them only weakly.  A shard takes in as many as its
-capacity allows, those first that gain most.  Documents without links fill up what is left,
-so all shards end up with the same number of rows, give or take one.
+Documents with equal texts are linked, and so are those that share a line.  In every round,
+each line that documents share calls them to the shard that holds most of them, the louder
+the larger that shard's part of them is.  A document prefers the shard with the most calls.
+As all holders of a line hear the same call, neighbours don't swap places.  A shard takes in
+as many as its capacity allows, those first that gain most.  Documents without links fill up
+what is left, so all shards end up with the same number of rows, give or take one.
 
 Rows with one text move as one.  A text with so many copies that they'd fill a good part of a
 shard is cut into pieces, which are linked with each other.
@@ -22,8 +22,7 @@ from tradelens.session import checkpoint_root, scratch_path, table_path
 LINE_CHARS = 20
 #: Pieces of a very frequent text hold about this part of a shard.
 PIECE = 1 / 8
-#: Rounds at most; fewer if no document wants to move.
-ROUNDS = 10
+ROUNDS = 4
 #: Rows that are numbered together.
 _SLICE_ROWS = 20_000
 
@@ -42,31 +41,27 @@ def _hash(column: Column, seed: int) -> Column:
     return F.xxhash64(column, F.lit(seed))
 
 
-def _moves(links: DataFrame, where: DataFrame, shards: int, capacity: int, turn: int) -> DataFrame:
-    """``where`` (``node``, ``rows``, ``shard``) after one round."""
+def _moves(links: DataFrame, where: DataFrame, still: DataFrame, capacity: int) -> DataFrame:
+    """``where`` (``node``, ``rows``, ``shard``) after one round; ``still`` are nodes that no line calls."""
     held = links.join(where, "node")
-    crowd = held.groupBy("key", F.col("shard").alias("to")).agg(F.sum("rows").alias("crowd")) \
-        .withColumn("total", F.sum("crowd").over(Window.partitionBy("key")))
-    # The share of a key's other rows that each shard has; a node doesn't count itself.
-    itself = F.when(F.col("to") == F.col("shard"), F.col("rows")).otherwise(0)
-    pull = held.join(crowd, "key").groupBy("node", "rows", "shard", "to") \
-        .agg(F.sum((F.col("crowd") - itself) / (F.col("total") - F.col("rows"))).alias("pull"))
-    best = pull.groupBy("node", "rows", "shard").agg(
-        F.max(F.struct("pull", _hash(F.col("to"), turn), "to")).alias("best"),
-        F.coalesce(F.max(F.when(F.col("to") == F.col("shard"), F.col("pull"))), F.lit(0.0)).alias("here"),
-    ).select("node", "rows", F.col("best.to").alias("to"), (F.col("best.pull") - F.col("here")).alias("gain"))
-    # Two neighbours that both move would only swap places, so half of them wait.
-    wish = best.where((F.col("gain") > 1e-9) & (F.pmod(_hash(F.col("node"), turn), F.lit(2)) == 0))
-
-    # Who may enter is decided on counts by shard and gain, a table of fixed size.
-    level = F.least(F.floor(F.col("gain") * 16), F.lit(31)) * 16 + F.pmod(_hash(F.col("node"), turn + 1), F.lit(16))
-    wish = wish.withColumn("level", level)
-    load = where.groupBy(F.col("shard").alias("to")).agg(F.sum("rows").alias("load"))
-    queue = wish.groupBy("to", "level").agg(F.sum("rows").alias("wanted")) \
+    crowd = held.groupBy("key", "shard").agg(F.sum("rows").alias("crowd")).groupBy("key").agg(
+        F.max(F.struct(F.col("crowd"), F.xxhash64("key", "shard"), F.col("shard").alias("to"))).alias("most"),
+        F.sum("crowd").alias("all"))
+    calls = crowd.select("key", "most.to", (F.col("most.crowd") / F.col("all")).alias("call"))
+    heard = held.join(calls, "key").groupBy("node", "rows", "shard", "to").agg(F.sum("call").alias("call"))
+    wish = heard.groupBy("node", "rows", "shard").agg(
+        F.max(F.struct("call", "to")).alias("best"),
+        F.coalesce(F.max(F.when(F.col("to") == F.col("shard"), F.col("call"))), F.lit(0.0)).alias("here"))
+    gain = F.col("best.call") - F.col("here")
+    # Who may enter is decided on counts by shard and level of gain, a table of fixed size.
+    level = F.when(gain > 0, F.least(F.floor(gain * 16), F.lit(63)) * 16 + F.pmod(F.xxhash64("node"), F.lit(16)))
+    wish = wish.select("node", "rows", "shard", "best.to", level.alias("level")).checkpoint()
+    load = wish.select("shard", "rows").unionByName(still.select("shard", "rows")).groupBy("shard").agg(F.sum("rows").alias("load"))
+    queue = wish.where("level is not null").groupBy("to", "level").agg(F.sum("rows").alias("wanted")) \
         .withColumn("ahead", F.sum("wanted").over(Window.partitionBy("to").orderBy(F.desc("level"))))
-    let_in = queue.join(load, "to", "left").where(F.col("ahead") + F.coalesce("load", F.lit(0)) <= capacity).select("to", "level")
-    moved = wish.join(let_in, ["to", "level"]).select("node", "to")
-    return where.join(moved, "node", "left").select("node", "rows", F.coalesce("to", "shard").alias("shard"))
+    enters = queue.join(load, queue["to"] == load["shard"], "left") \
+        .where(F.col("ahead") + F.coalesce("load", F.lit(0)) <= capacity).select("to", "level", F.lit(True).alias("enters"))
+    return wish.join(enters, ["to", "level"], "left").select("node", "rows", F.when(F.col("enters"), F.col("to")).otherwise(F.col("shard")).alias("shard"))
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -108,15 +103,14 @@ def balanced_shards(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", t
 
     placed = rows.join(texts.select("same", "copies", "pieces"), "same", "left") \
         .withColumn("node", F.when(F.col("same").isNotNull(), node(F.pmod(F.xxhash64("row"), F.col("pieces")))))
-    linked = placed.where("copies > 1").select("node").unionByName(links.select("node")).distinct()
-    where = placed.join(linked, "node").groupBy("node").agg(F.count("*").alias("rows")) \
+    called = links.select("node").distinct().withColumn("called", F.lit(True))
+    sizes = placed.where("node is not null").groupBy("node").agg(F.count("*").alias("rows")).join(called, "node", "left")
+    linked = sizes.where("called or rows > 1") \
         .withColumn("shard", F.pmod(_hash(F.col("node"), 0), F.lit(shards)).cast("int")).checkpoint()
-    for turn in range(ROUNDS):
-        after = _moves(links, where, shards, capacity, turn).checkpoint()
-        still = after.join(where.withColumnRenamed("shard", "was"), "node").where("shard != was").isEmpty()
-        where = after
-        if still and turn:
-            break
+    still, where = linked.where("called is null").drop("called"), linked.where("called").drop("called")
+    for _ in range(ROUNDS):
+        where = _moves(links, where, still, capacity)
+    where = where.unionByName(still).checkpoint()
 
     placed = placed.select("row", "doc_id", "size", "text_crc32", "node").join(where.select("node", "shard"), "node", "left") \
         .withColumn("linked", F.col("shard").isNotNull()).drop("node")
