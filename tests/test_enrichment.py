@@ -1,19 +1,12 @@
 from pyspark.sql import functions as F
 
 from tradelens.operators import enrichment as e
-from tradelens.schema import TYPED_TRADE_SCHEMA
-
-
-def _typed(spark, rows):
-    """Typed transactions made up for the test from dicts; fields left out are NULL."""
-    names = TYPED_TRADE_SCHEMA.fieldNames()
-    schema = "line_id long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TYPED_TRADE_SCHEMA)
-    return spark.createDataFrame([(i, *[row.get(n) for n in names]) for i, row in enumerate(rows, 1)], schema)
+from typed_rows import typed_rows
 
 
 def test_names_take_the_most_frequent_spelling(spark):
     countries = ["Brasil", "Brasil", "BRAZIL", "Peru", "PERU", None, "Café", "Café", "Café"]
-    named = e.standardise_names(_typed(spark, [{"country": c, "year": 2000} for c in countries]))
+    named = e.standardise_names(typed_rows(spark, [{"country": c, "year": 2000} for c in countries]))
     got = [r.country for r in named.orderBy("line_id").collect()]
     assert got == ["Brasil"] * 3 + ["PERU"] * 2 + [None] + ["Café"] * 3
     again = [r.country for r in e.standardise_names(named).orderBy("line_id").collect()]
@@ -26,7 +19,7 @@ def test_weights_come_from_the_year_then_from_all_years(spark):
 
     rows = [row("01", 2000, 10.0, 5.0), row("01", 2000, 8.0), row("01", 2001, 8.0), row("02", 2000, 8.0),
             row("TOTAL", 2000, 9.0, 3.0), row("TOTAL", 2000, 9.0), row("01", 2000, 0.0), row(None, 2000, 1.0)]
-    got = [(r.weight, r.source) for r in e.fill_missing_weights(_typed(spark, rows)).orderBy("line_id").collect()]
+    got = [(r.weight, r.source) for r in e.fill_missing_weights(typed_rows(spark, rows)).orderBy("line_id").collect()]
     assert got == [(5.0, "reported"), (4.0, "commodity_year"), (4.0, "commodity"), (None, "none"),
                    (3.0, "reported"), (None, "none"), (None, "none"), (None, "none")]
 

@@ -51,16 +51,16 @@ def _agreed_sql(column: str) -> str:
   FROM t WHERE {column} IS NOT NULL GROUP BY {column})"""
 
 
-_NAMED = f"""{_T}, {_agreed_sql('country')}, {_agreed_sql('flow')}, {_agreed_sql('category')},
+NAMED_SQL = f"""{_T}, {_agreed_sql('country')}, {_agreed_sql('flow')}, {_agreed_sql('category')},
 named AS (
   SELECT t.* REPLACE (c.agreed AS country, f.agreed AS flow, g.agreed AS category)
   FROM t LEFT JOIN country_names c ON t.country = c.text LEFT JOIN flow_names f ON t.flow = f.text
   LEFT JOIN category_names g ON t.category = g.text)"""
 
-STANDARDISE_NAMES_SQL = f"WITH {_NAMED} SELECT line_id, country, flow, category FROM named"
+STANDARDISE_NAMES_SQL = f"WITH {NAMED_SQL} SELECT line_id, country, flow, category FROM named"
 
 EXPORT_SPECIALISATION_SQL = f"""
-WITH {_NAMED}, x AS (
+WITH {NAMED_SQL}, x AS (
   SELECT * FROM named WHERE country IS NOT NULL AND category IS NOT NULL AND price > 0
   AND lower(flow) = 'export' AND commodity_code IS DISTINCT FROM 'TOTAL')
 SELECT country, year, category, sum(price) AS export_value,
