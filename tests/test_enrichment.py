@@ -40,3 +40,10 @@ def test_corrections_turn_one_delivery_into_the_next(spark):
     assert sorted(map(tuple, got.collect())) == [
         ("d2/f", 2, "changed", "b", "B"), ("d2/f", 3, "added", None, "c"), ("d3/f", 3, "removed", "c", None),
     ]
+
+
+def test_values_per_kilogram_too_small_for_a_double(spark):
+    row = lambda code, price, weight=None: {"commodity_code": code, "year": 2000, "price": price, "weight": weight}
+    tiny = typed_rows(spark, [row("1", 1e-300, 1e300)] * 3 + [row("1", 5.0, 1.0), row("2", 1e-300, 1e300), row("2", 5.0)])
+    assert [r.source for r in e.fill_missing_weights(tiny).orderBy("line_id").collect()] == ["reported"] * 5 + ["none"]
+    assert e.unit_value_outliers(tiny).collect() == []

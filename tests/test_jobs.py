@@ -126,10 +126,12 @@ def test_line_numbers_across_many_splits(spark):
                 fh.write(f"{f};{i};{'x' * (i % 37)}\n")
         expected[f] = 4000
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
         landed = jobs.read_landed(spark, path)
-        assert landed.rdd.getNumPartitions() > 3
+        # The join's keys single out one of a file's hundreds of splits.
+        splits = landed.select("src_file", F.shiftright("line_id", 33).alias("partition"), "split_start").distinct()
+        assert splits.count() == splits.select("src_file", "partition").distinct().count() > 400
         rows = jobs.located(landed, landed).select("src_file", "line_no", "value").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)

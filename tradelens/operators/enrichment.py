@@ -70,6 +70,7 @@ def fill_missing_weights(typed: DataFrame) -> DataFrame:
     An estimate is the price divided by the commodity's value per kilogram in that year
     (``commodity_year``), or in all years where that year has none (``commodity``).  A
     weight that was there is ``reported``; one that can't be estimated stays NULL (``none``).
+    A value per kilogram too small for a double counts as none.
     """
     known = typed.where((F.col("price") > 0) & (F.col("weight") > 0) & F.col("commodity_code").isNotNull())
     yearly = known.where(not_total(F.col("commodity_code"))).groupBy("commodity_code", "year").agg(
@@ -77,8 +78,8 @@ def fill_missing_weights(typed: DataFrame) -> DataFrame:
     )
     # At most one entry for each valid year, so a commodity's map stays small.
     usual = yearly.groupBy(F.col("commodity_code").alias("_code")).agg(
-        F.map_from_entries(F.collect_list(F.struct("year", F.col("p") / F.col("w")))).alias("_by_year"),
-        (F.sum("p") / F.sum("w")).alias("_overall"),
+        F.map_from_entries(F.collect_list(F.struct("year", F.nullif(F.col("p") / F.col("w"), F.lit(0.0))))).alias("_by_year"),
+        F.nullif(F.sum("p") / F.sum("w"), F.lit(0.0)).alias("_overall"),
     )
     joined = typed.join(usual, F.col("commodity_code") == F.col("_code"), "left")
     of_year, priced = F.try_element_at("_by_year", F.col("year")), F.col("price") > 0
@@ -129,12 +130,13 @@ def unit_value_outliers(typed: DataFrame) -> DataFrame:
     ``line_id, commodity_code, unit_value, low, high``.
 
     The fences lie 1.5 interquartile ranges outside the quartiles, on a logarithmic scale.
+    If a quartile is too small for a double, that range is unbounded and nothing lies outside.
     """
     rows = typed.where(
         (F.col("price") > 0) & (F.col("weight") > 0) & F.col("commodity_code").isNotNull()
         & not_total(F.col("commodity_code"))
     ).select("line_id", "commodity_code", (F.col("price") / F.col("weight")).alias("unit_value"))
-    spread = F.pow(F.col("q3") / F.col("q1"), 1.5)
+    spread = F.pow(F.try_divide("q3", "q1"), 1.5)
     fences = unit_value_quartiles(rows).select(
         F.col("commodity_code"), (F.col("q1") / spread).alias("low"), (F.col("q3") * spread).alias("high")
     )

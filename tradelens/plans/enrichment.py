@@ -71,8 +71,8 @@ FROM x GROUP BY country, year, category"""
 
 ESTIMATE_MISSING_WEIGHTS_SQL = f"""
 WITH {_T}, k AS (SELECT * FROM t WHERE price > 0 AND weight > 0 AND commodity_code <> 'TOTAL'),
-y AS (SELECT commodity_code, year, sum(price) / sum(weight) AS u FROM k GROUP BY ALL),
-a AS (SELECT commodity_code, sum(price) / sum(weight) AS u FROM k GROUP BY ALL)
+y AS (SELECT commodity_code, year, nullif(sum(price) / sum(weight), 0) AS u FROM k GROUP BY ALL),
+a AS (SELECT commodity_code, nullif(sum(price) / sum(weight), 0) AS u FROM k GROUP BY ALL)
 SELECT line_id, CASE WHEN weight IS NOT NULL THEN weight WHEN price > 0 THEN price / coalesce(y.u, a.u) END AS weight,
        CASE WHEN weight IS NOT NULL THEN 'reported' WHEN price > 0 AND y.u IS NOT NULL THEN 'commodity_year'
             WHEN price > 0 AND a.u IS NOT NULL THEN 'commodity' ELSE 'none' END AS source

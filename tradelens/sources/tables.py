@@ -84,19 +84,23 @@ def number_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
 
     Filter first: only the rows left are joined.  Ids rise within a file split, so
     a line's number follows from its id and the rows of the file's earlier splits,
-    a table with one row per split.  Nothing is sorted globally.  Both sides come from
-    the one listing of files in ``lines``, so a file that lands meanwhile changes nothing.
+    a table with one row per split.  Nothing is sorted globally.  The upper bits of an id tell
+    the partition that read the line, so a line only meets the splits that were read with it,
+    however many its file has.  Both sides come from the one listing of files in ``lines``,
+    so a file that lands meanwhile changes nothing.
     """
+    partition = lambda line_id: F.shiftright(line_id, 33)
     splits = lines.groupBy("src_file", "split_start").agg(
         F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("lines")
     )
     in_file = Window.partitionBy("src_file").orderBy("split_start")
     splits = splits.select(
-        F.col("src_file").alias("_file"), "first_id", "lines",
+        F.col("src_file").alias("_file"), partition("first_id").alias("_partition"), "first_id", "lines",
         (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
     )
     place = F.col("line_id") - F.col("first_id")
-    found = rows.join(splits, (F.col("src_file") == F.col("_file")) & (place >= 0) & (place < F.col("lines")))
+    together = (F.col("src_file") == F.col("_file")) & (partition("line_id") == F.col("_partition"))
+    found = rows.join(splits, together & (place >= 0) & (place < F.col("lines")))
     return found.withColumn("line_no", F.col("lines_before") + place + 1).select(*rows.columns)
 
 
