@@ -18,6 +18,9 @@
 * ``audit-store``: width audit of a cleaned store; fails when a line is bad.
 * ``typed-store``: the typed rows of a cleaned store as Parquet (replacing).
 * ``fire``: typed forest-fire observations as Parquet (replacing).
+* ``complexity``: complexity of countries and of categories, one Parquet table each (replacing).
+* ``update-means <input> <store>`` and ``update-history <input> <store>``: take up new
+  deliveries in the stored price summaries, or in the history of all transactions.
 * ``dedupe-store <store>``, ``upsert-store <input> <store>`` and ``append-store
   <input> <store>``: maintain a versioned cleaned store.
 
@@ -31,8 +34,6 @@ from __future__ import annotations
 
 import argparse
 import sys
-import time
-import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,12 @@ from tradelens.operators import store as st
 from tradelens.operators.enrichment import fill_missing_weights, standardise_names
 from tradelens.operators.fire import parse_fire
 from tradelens.operators.reports import render_amount_range
+from tradelens.plans.deliveries import take_up_history, take_up_prices
+from tradelens.plans.indicators import write_complexity
 from tradelens.plans.reports import QUESTIONS, write_reports
 from tradelens.session import build_session
 from tradelens.sinks.text import audit_folder, line_locations, write_lines
+from tradelens.sinks.versions import read_store, write_store_version
 from tradelens.sources.fields import read_cleaned
 from tradelens.sources.tables import number_lines, path_below, read_text_lines, spread
 
@@ -63,6 +67,12 @@ def located(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return number_lines(rows, lines) if "split_start" in lines.columns else rows
 
 
+def numbered(spark: SparkSession, path: str) -> DataFrame:
+    """Landed lines, each with its number in the file."""
+    lines = read_landed(spark, path)
+    return located(lines, lines)
+
+
 def clean_job(spark: SparkSession, input_path: str, output: str, single_file: str | None = None) -> dict:
     """Clean, write, count and audit; returns the counters and the audit.
 
@@ -175,32 +185,6 @@ def load_cleaned_folder(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------- store versions
 
 
-def write_store_version(rows: DataFrame, store_root: str, replace: bool = True) -> int:
-    """Publish ``rows`` as a new version of a store, or add them to it; returns the version.
-
-    The rows go to a folder of their own.  Only then is the folder entered in the
-    store's list of versions.  A run that stops half-way leaves a folder that no
-    list names: readers keep the old store, and the run can be repeated.
-    """
-    spark = rows.sparkSession
-    version, folder = time.time_ns(), uuid.uuid4().hex
-    rows.write.parquet(f"{store_root}/data/{folder}")
-    entry = spark.createDataFrame([(version, folder, replace)], "version long, folder string, replaces boolean")
-    entry.coalesce(1).write.mode("append").parquet(f"{store_root}/versions")
-    return version
-
-
-def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """The rows of the latest published version and of what was added to it since."""
-    entries = spark.read.parquet(f"{store_root}/versions").orderBy(F.desc("version")).collect()
-    parts = []
-    for entry in entries:
-        parts.append(f"{store_root}/data/{entry.folder}")
-        if entry.replaces:
-            break
-    return spark.read.parquet(*parts)
-
-
 def dedupe_store_job(spark: SparkSession, store_root: str) -> int:
     """Replace the store by its rows without repeated cleaning runs."""
     return write_store_version(st.dedupe_store(read_store(spark, store_root)), store_root)
@@ -233,6 +217,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=[
         "clean", "amount-range", "reports", "quarantine", "typed", "malformed", "audit-store", "typed-store",
         "typed-names", "typed-weights", "trace", "fire", "dedupe-store", "upsert-store", "append-store",
+        "complexity", "update-means", "update-history",
     ])
     parser.add_argument("input")
     parser.add_argument("output", nargs="?")
@@ -273,6 +258,12 @@ def main(argv: list[str] | None = None) -> int:
             dedupe_store_job(spark, args.input)
         elif args.command == "upsert-store":
             upsert_store_job(spark, args.input, args.output)
+        elif args.command == "complexity":
+            write_complexity(c.typed_transactions(read_landed(spark, args.input)), args.output)
+        elif args.command == "update-means":
+            print(f"deliveries={take_up_prices(numbered(spark, args.input), args.output)}")
+        elif args.command == "update-history":
+            print(f"deliveries={take_up_history(numbered(spark, args.input), args.output)}")
         elif args.command == "append-store":
             print(f"appended={append_new_deliveries(spark, args.input, args.output)}")
     except qa.WidthAuditError as error:
