@@ -47,7 +47,7 @@ def test_language_model_knows_the_order_of_words(spark):
 def test_quality_rejects_junk_and_keeps_clean_text(spark):
     # Made-up junk: symbols strung between words.
     junk = ["### $$$ ".join(prose(i, 60).split()) for i in range(10)]
-    texts = [prose(i, 60) for i in range(200, 280)] + junk + [None, "", " "]
+    texts = [prose(i, 60) for i in range(200, 280)] + junk + [None, "", " \t\n"]
     docs = documents(spark, texts)
     found = {r.doc_id: r.accepted for r in with_quality(docs, docs.where("doc_id < 60").select("doc_id")).collect()}
     assert not any(found[i] for i in range(80, 90)) and all(found[i] for i in (90, 91, 92))
