@@ -19,21 +19,28 @@ from tradelens.llm.quality import trusted_ids, with_quality
 from tradelens.session import scratch_path, table_path
 
 
+def _renamed(docs: DataFrame) -> DataFrame:
+    """``docs`` with names that no operator adds itself, so that none of its columns is replaced."""
+    return docs.toDF(*[f"own_{c}" for c in docs.columns])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
-    return with_quality(docs, trusted_ids(spark, sf_dir)).where("accepted").select(*docs.columns)
+    rows, trusted = _renamed(docs), trusted_ids(spark, sf_dir).withColumnRenamed("doc_id", "own_doc_id")
+    judged = with_quality(rows, trusted, "own_doc_id", "own_text", "own_lang")
+    return judged.where("accepted").select(*rows.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the one with the smallest id, if any has one."""
     # Ids may repeat or be missing, so each row gets a number, written once so that it stays the same.
     where = scratch_path(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(where)
+    _renamed(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(where)
     rows = spark.read.parquet(where)
-    groups = near_duplicate_groups(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    groups = near_duplicate_groups(rows, "row", "own_text").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("own_doc_id").isNull(), "own_doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "own_doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").drop("row").toDF(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +49,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mark in the place of each piece of personal data."""
+    """Put a mark in the place of each piece of personal data; ``n_chars``, if there, counts the new text."""
     masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
