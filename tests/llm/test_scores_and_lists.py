@@ -125,3 +125,51 @@ def test_lists_as_of_the_fetch_time(spark):
     assert found == {1: ["spam"], 2: [], 3: ["spam"], 4: [], 5: ["adult"], 6: [], 7: [], 8: [], 9: []}
     assert match_lists(captures.limit(0), changes).collect() == []
     assert not any(r.blocked for r in match_lists(captures, changes.limit(0)).collect())
+
+
+def _plain_model(trained, n_words=3, n_symbols=5, prior=300.0, symbol_prior=20.0, discount=0.75):
+    """Probability of a word after others, from plain dictionaries of counts."""
+    arcs, states, runs, begun = Counter(), Counter(), Counter(), Counter()
+    for words in trained:
+        for i, w in enumerate(words):
+            for k in range(n_words):
+                if k < 2 or i >= k - 1:
+                    before = tuple(["\n", *words][max(i + 1 - k, 0) : i + 1]) if k else ()
+                    arcs[before, w] += 1
+                    states[before] += 1
+            spelled = w.encode().strip(b"\n") + b"\n"
+            for j, c in enumerate(spelled):
+                for k in range(n_symbols):
+                    run = spelled[max(j - k, 0) : j] if k <= j else spelled[:j] + b"^"
+                    runs[k, run, c] += 1
+                    begun[k, run] += 1
+
+    def chance(before, w):
+        p = 1.0
+        spelled = w.encode().strip(b"\n") + b"\n"
+        for j, c in enumerate(spelled):
+            q = 1 / 256
+            for k in range(n_symbols):
+                run = spelled[max(j - k, 0) : j] if k <= j else spelled[:j] + b"^"
+                q = (runs[k, run, c] + symbol_prior * q) / (begun[k, run] + symbol_prior)
+            p *= q
+        total, kinds = states[()], sum(1 for b, _ in arcs if b == ())
+        p = (max(arcs[(), w] - discount, 0) + discount * kinds * p) / total
+        for k in range(1, min(len(before), n_words - 1) + 1):
+            own = tuple(before[-k:])
+            p = (arcs[own, w] + prior * p) / (states[own] + prior)
+        return p
+
+    return chance, {w for b, w in arcs if b == ()}
+
+
+def test_language_model_equals_a_plain_one(spark):
+    texts = [prose(i, 30) for i in range(30)] + [prose(3, 12), "new words here", "", None, "kan"]
+    tokens = [[*blank_words(t, lower=True), "\n"] for t in texts]
+    chance, known = _plain_model(tokens[:30])
+    for r in score_documents(documents(spark, texts), F.col("doc_id") < 30).collect():
+        words = tokens[r.doc_id]
+        logs = [math.log10(chance(["\n", *words][: i + 1], w)) for i, w in enumerate(words)]
+        assert math.isclose(r.score, sum(logs), rel_tol=1e-6), (r.doc_id, r.score, sum(logs))
+    for before in (["\n"], ["\n", tokens[0][0]], tokens[0][3:5]):
+        assert 0.5 < sum(chance(before, w) for w in known) < 1  # the rest is for unseen words
