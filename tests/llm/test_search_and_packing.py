@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from corpus import documents, odd_texts, prose
 from tradelens.llm import decontamination
-from tradelens.llm.packing import Encoder, pack_documents
+from tradelens.llm.packing import CUT_PENALTY, Encoder, choose_ends, pack_documents
 from tradelens.llm.vector_search import top_matches
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -115,3 +115,18 @@ def test_repeated_rows_in_a_search(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
     found = top_matches(frame, frame.where("vec_id in (7, 20)"), k=6).orderBy("query_id", "rank").collect()
     assert [r.vec_id for r in found] == [59, 58, 57, 56, 55, 54] + [7] * 5 + [59]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=40), st.sampled_from([7, 16, 25]))
+def test_sequences_end_where_an_exhaustive_search_ends_them(steps, length):
+    ends = np.cumsum(steps)
+    all_ends = [0, *ends.tolist()]
+    least = [0]
+    for j in range(1, len(all_ends)):
+        spans = [-(-(all_ends[j] - e) // length) for e in all_ends[:j]]
+        least.append(min(least[i] + n * length - (all_ends[j] - all_ends[i]) + (n - 1) * CUT_PENALTY for i, n in enumerate(spans)))
+    chosen = [0, *choose_ends(ends, length)]
+    sizes = np.diff(chosen)
+    assert chosen[-1] == all_ends[-1] and sizes.min() > 0 and sizes.max() <= length
+    assert (length - sizes).sum() + CUT_PENALTY * sum(c not in all_ends for c in chosen) <= least[-1]

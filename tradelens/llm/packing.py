@@ -1,11 +1,12 @@
 """Packing tokenized documents into training sequences of one length, in order.
 
 Documents follow each other as one stream of tokens.  Dynamic programming over
-the document and sentence ends of the stream chooses where sequences end.  Each
-step from one chosen end to the next holds up to ``MAX_SPAN`` sequences, all full
-but the last, and costs the last one's padding plus a penalty for every cut inside
-a sentence.  The best step into an end minimises a value over a sliding range of
-earlier ends, which a monotone queue keeps for each number of sequences.
+the document and sentence ends of the stream chooses where sequences end.  A step
+from one chosen end to the next holds any number of sequences, all full but the
+last, and costs the last one's padding plus a penalty for every cut inside a
+sentence.  What a step costs depends on how far into a full sequence its two ends
+lie.  So of all earlier ends only those matter that no other one beats at every
+later end; a monotone queue keeps them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections import deque
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,8 @@ from pyspark.sql import types as T
 from tradelens.llm.words import chunks
 from tradelens.session import table_path
 
-#: Sequences between two chosen ends, and the tokens of padding that one cut
-#: inside a sentence is worth.
-MAX_SPAN, CUT_PENALTY = 4, 4
+#: The tokens of padding that one cut inside a sentence is worth.
+CUT_PENALTY = 4
 #: Tokens packed as one stream; its last sequences have lengths of powers of two.
 STREAM_TOKENS = 2_000_000
 
@@ -50,30 +50,26 @@ def choose_ends(ends: np.ndarray, length: int) -> list[int]:
     ends.  Returns the positions at which sequences end, at most ``length`` apart.
     """
     ends = [0, *ends.tolist()]
-    cost, back = [0.0] * len(ends), [0] * len(ends)
-    # For each number of sequences, the earlier ends that they can span, as
-    # (cost + position, position, index) with the best first.
-    queues = [(k * length, k * CUT_PENALTY + (k + 1) * length, deque()) for k in range(MAX_SPAN)]
-    entering = [0] * MAX_SPAN
+    back = [0] * len(ends)
+    sequence = length + CUT_PENALTY
+    # Earlier ends by their place in a full sequence, with the least total cost of each; both ascend.
+    places, costs, sources = [0], [0], [0]
     for j in range(1, len(ends)):
-        here, best, source = ends[j], float("inf"), j - 1
-        for k, (reach, price, queue) in enumerate(queues):
-            near, i = here - reach, entering[k]
-            while i < j and ends[i] < near:
-                value = cost[i] + ends[i]
-                while queue and queue[-1][0] >= value:
-                    queue.pop()
-                queue.append((value, ends[i], i))
-                i += 1
-            entering[k] = i
-            while queue and queue[0][1] < near - length:
-                queue.popleft()
-            if queue and queue[0][0] + price - here < best:
-                best, source = queue[0][0] + price - here, queue[0][2]
-        if best == float("inf"):  # a sentence longer than all sequences of a step
-            spans = -(-(here - ends[j - 1]) // length)
-            best = cost[j - 1] + spans * length - (here - ends[j - 1]) + (spans - 1) * CUT_PENALTY
-        cost[j], back[j] = best, source
+        full, place = divmod(ends[j], length)
+        # From an earlier place in the sequence, the step needs one sequence more.
+        at = bisect_left(places, place)
+        best, source = costs[0] + sequence, sources[0]
+        if at < len(places) and costs[at] <= best:
+            best, source = costs[at], sources[at]
+        back[j] = source
+        # Totals leave out what is the same for all steps into an end: full sequences, and tokens.
+        best -= CUT_PENALTY
+        if at < len(places) and costs[at] <= best:
+            continue
+        after = at + (at < len(places) and places[at] == place)
+        while at and costs[at - 1] >= best:
+            at -= 1
+        places[at:after], costs[at:after], sources[at:after] = [place], [best], [j]
     chosen, j = [], len(ends) - 1
     while j:
         i = back[j]
