@@ -1,9 +1,10 @@
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpus import blank_words, documents, odd_texts, prose
-from tradelens.llm import parts, repeated_passages
+from tradelens.llm import near_duplicates, parts, repeated_passages
 from tradelens.llm.near_duplicates import link_groups, near_duplicate_groups, shingle_sets
 from tradelens.llm.components import connected_components
 from tradelens.llm.words import BLANK_SEPARATED, BLANK_SEPARATED_LOWER, scan
@@ -90,3 +91,19 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_links_come_from_the_signature_tree(monkeypatch):
+    rng = np.random.default_rng(2)
+    groups = [rng.integers(0, 2**63, 200).astype(np.uint64) for _ in range(60)]
+    sets = [np.unique(np.concatenate([rng.permutation(g)[:190], rng.integers(0, 2**63, 5).astype(np.uint64)])) for g in groups for _ in range(30)]
+    order = rng.permutation(len(sets))
+    sets, group = [sets[i] for i in order], order // 30
+    checked = []
+    plain = np.intersect1d
+    monkeypatch.setattr(np, "intersect1d", lambda *a, **k: checked.append(1) or plain(*a, **k))
+    root = near_duplicates.link_sets(np.array([len(s) for s in sets]), sets)
+    assert len(set(root)) == 60 == len(set(zip(root, group)))
+    assert len(checked) < 3 * len(sets)  # of 1.6 million pairs
+    monkeypatch.setattr(near_duplicates.SignatureTree, "pairs", lambda *_: iter(()))
+    assert len(set(near_duplicates.link_sets(np.array([len(s) for s in sets]), sets))) == len(sets)

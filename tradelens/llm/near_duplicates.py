@@ -32,6 +32,8 @@ from tradelens.session import scratch_path, table_path
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Shingles that one block of a group holds, and bits of a signature.
 BLOCK_SHINGLES, SIGNATURE_BITS = 2_000_000, 4096
+#: Node pairs, or sets, whose bitmaps are worked on together.
+_AT_ONCE = 4096
 
 SETS = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -137,6 +139,13 @@ class SignatureTree:
                 np.maximum(surplus[::2], surplus[1::2]), np.where(group[::2] == group[1::2], group[::2], -1),
             ))
 
+    def regroup(self, group: np.ndarray) -> None:
+        """Let the nodes know which sets are connected by now; nodes of one group aren't compared any more."""
+        for level, known in enumerate(self.levels):
+            self.levels[level] = (*known[:-1], group)
+            group = np.append(group, group[-1:]) if len(group) % 2 else group
+            group = np.where(group[::2] == group[1::2], group[::2], -1)
+
     def pairs(self, level: int, a: np.ndarray, b: np.ndarray):
         """Leaf pairs below these node pairs that may link, some at a time."""
         bits, low, high, surplus, group = self.levels[level]
@@ -152,8 +161,8 @@ class SignatureTree:
         a, b = (np.concatenate(x) for x in zip(*((2 * a + i, 2 * b + j) for i in (0, 1) for j in (0, 1))))
         keep = (a <= b) & (b < below)
         a, b = a[keep], b[keep]
-        for k in range(0, len(a), 20_000):
-            yield from self.pairs(level - 1, a[k : k + 20_000], b[k : k + 20_000])
+        for k in range(0, len(a), _AT_ONCE):
+            yield from self.pairs(level - 1, a[k : k + _AT_ONCE], b[k : k + _AT_ONCE])
 
 
 def link_sets(sizes: np.ndarray, shared: list[np.ndarray]) -> np.ndarray:
@@ -172,37 +181,30 @@ def link_sets(sizes: np.ndarray, shared: list[np.ndarray]) -> np.ndarray:
         a, b = sorted((root[a], root[b]))
         root[root == b] = a
 
-    # A set taken as a pivot is compared with all others at once; in a crowd of near
-    # copies a few pivots connect nearly everything.
-    tried, alone = np.zeros(m, bool), m
-    for _ in range(32):
-        left = np.flatnonzero((root == np.arange(m)) & ~tried)
-        if not len(left):
-            break
-        pivot = left[0]
-        tried[pivot] = True
-        inside = np.zeros(len(kinds), bool)
-        inside[token[first[pivot] : first[pivot + 1]]] = True
-        overlap = np.bincount(owner, inside[token], m).astype(np.int64)
-        linked = np.flatnonzero(may_link(sizes, sizes[pivot], overlap))
-        joined = np.isin(root, root[linked]) | (root == root[pivot])
-        root[joined] = root[joined].min()
-    if (root == root[0]).all():
-        return root
-
-    order = np.lexsort((sizes, root))
-    bits = np.zeros((m, SIGNATURE_BITS), np.uint8)
-    bits[owner, token % SIGNATURE_BITS] = 1
-    surplus = np.diff(first) - bits.sum(axis=1, dtype=np.int64)
-    packed = np.packbits(bits, axis=1).view(np.uint64)
+    # Sets that share their smallest tokens are likely alike; as neighbours they make tight nodes.
+    least = np.minimum.reduceat(mix(tokens), first[:-1])
+    order = np.lexsort((sizes, least))
+    packed = np.empty((m, SIGNATURE_BITS // 64), np.uint64)
+    for lo in range(0, m, _AT_ONCE):
+        hi = min(lo + _AT_ONCE, m)
+        at = slice(first[lo], first[hi])
+        bits = np.zeros((hi - lo, SIGNATURE_BITS), bool)
+        bits[owner[at] - lo, token[at] % SIGNATURE_BITS] = True
+        packed[lo:hi] = np.packbits(bits, axis=1).view(np.uint64)
+    surplus = np.diff(first) - np.bitwise_count(packed).sum(axis=1, dtype=np.int64)
     tree = SignatureTree(packed[order], sizes[order], surplus[order], root[order])
     top = np.zeros(1, np.int64)
     for left, right in tree.pairs(len(tree.levels) - 1, top, top):
-        for a, b in zip(order[left], order[right]):
+        left, right = order[left], order[right]
+        joined = False
+        for a, b in zip(left, right):
             if root[a] != root[b]:
                 common = len(np.intersect1d(shared[a], shared[b], assume_unique=True))
                 if may_link(sizes[a], sizes[b], common):
                     join(a, b)
+                    joined = True
+        if joined:
+            tree.regroup(root[order])
     return root
 
 
