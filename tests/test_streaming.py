@@ -97,6 +97,9 @@ def test_stream_windows_sum_to_lines(spark):
     # Deliveries are a day apart, so each but the last is finished, and published once.
     finished = sorted(map(tuple, jobs.finished_windows(spark, out).collect()))
     assert finished == sorted(map(tuple, rows))[:-1]
+    # No batch needs counts from further back than the last batch with lines.
+    progress = spark.read.parquet(f"{out}/progress").collect()
+    assert len(progress) >= len(DELIVERIES) and all(r.first_open >= r.batch_id - 1 for r in progress)
 
 
 def test_stream_amount_ranges_equal_batch(spark):

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +29,8 @@ from tradelens.sources.tables import spread
 
 BATCH = "batch_id"
 WINDOWS_SCHEMA = "window_start timestamp, lines long, " + "".join(f"{s.lower()} long, " for s in STATUSES) + f"{BATCH} long"
+#: The newest window start in microseconds, and the first batch whose counts may still be needed.
+PROGRESS_SCHEMA = "newest long, first_open long"
 COUNTERS_SCHEMA = "skipped_header long, parse_error long, bad_year long, emitted long"
 
 
@@ -243,7 +246,8 @@ def start_arrival_window_stream(
 
     Every batch writes the windows it changed to ``<output>/counts``.  A window
     is also written to ``<output>/finished``, once, by the first batch that
-    shows a window starting ``delay`` or more after its end.
+    shows a window starting ``delay`` or more after its end.  ``<output>/progress``
+    holds what the next batch must know, so it reads no counts of windows long finished.
     """
     lines = landing_stream(spark, landing, files_per_batch, spread_to).withWatermark("arrived_at", delay)
     c = classify(lines, keep=("arrived_at",))
@@ -255,24 +259,38 @@ def start_arrival_window_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{output}/counts", batch_id)
-        seen = arrival_windows(spark, output, batch_id)
-        newest = seen.agg(F.max("window_start").alias("now"))
-        before = arrival_windows(spark, output, batch_id - 1).agg(F.max("window_start").alias("before"))
-        # Both tables have one row: the newest window with and without this batch.
-        done = seen.join(newest, closed_at <= F.col("now")).join(
-            before, F.col("before").isNull() | (closed_at > F.col("before"))
-        )
-        write_batch(done.select(*seen.columns), f"{output}/finished", batch_id)
+        before, since = _progress(spark, output, batch_id)
+        rows = spark.read.schema(WINDOWS_SCHEMA).parquet(f"{output}/counts").where(F.col(BATCH).between(since, batch_id))
+        seen = _latest(rows.withColumn("written", F.col(BATCH)), ["window_start"])
+        newest = seen.agg(F.max(F.unix_micros("window_start"))).first()[0]
+        newest = max((x for x in (before, newest) if x is not None), default=None)
+        closed = F.unix_micros(closed_at)
+        first_open = seen.where(closed > F.lit(newest)).agg(F.min("written")).first()[0]
+        passed = (newest, batch_id if first_open is None else first_open)
+        done = seen.where((closed <= F.lit(newest)) & (F.lit(before is None) | (closed > F.lit(before))))
+        write_batch(spark.createDataFrame([passed], PROGRESS_SCHEMA), f"{output}/progress", batch_id)
+        write_batch(done.drop("written"), f"{output}/finished", batch_id)
 
     return _start(out, checkpoint, handle, "update", available_now)
 
 
-def arrival_windows(spark: SparkSession, output: str, up_to_batch: int | None = None) -> DataFrame:
+def _progress(spark: SparkSession, output: str, batch_id: int) -> tuple[int | None, int]:
+    """PROGRESS_SCHEMA as of the batch before."""
+    if not batch_id:
+        return None, 0
+    try:
+        return tuple(spark.read.schema(PROGRESS_SCHEMA).parquet(f"{output}/progress/{BATCH}={batch_id - 1}").first())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # The stream began without this table.
+        rows = spark.read.schema(WINDOWS_SCHEMA).parquet(f"{output}/counts").where(F.col(BATCH) < batch_id)
+        return rows.agg(F.max(F.unix_micros("window_start"))).first()[0], 0
+
+
+def arrival_windows(spark: SparkSession, output: str) -> DataFrame:
     """Current counts of all windows, those still open included."""
-    rows = spark.read.schema(WINDOWS_SCHEMA).parquet(f"{output}/counts")
-    if up_to_batch is not None:
-        rows = rows.where(F.col(BATCH) <= up_to_batch)
-    return _latest(rows, ["window_start"])
+    return _latest(spark.read.schema(WINDOWS_SCHEMA).parquet(f"{output}/counts"), ["window_start"])
 
 
 def finished_windows(spark: SparkSession, output: str) -> DataFrame:
