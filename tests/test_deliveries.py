@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from reference import compare
 from tradelens.operators.cleaning import clean_lines
 from tradelens.plans import deliveries as d
+from tradelens.plans import jobs
 from tradelens.sources.tables import trade_lines
 
 
@@ -76,3 +77,14 @@ def test_history_in_two_runs_gives_the_lines_of_any_day(spark, sf0001, tmp_path)
     assert not compare(valid.select("line_no", "cleaned").collect(), wanted.select("line_no", "cleaned").collect(), ["line_no", "cleaned"])
     whole = d.transaction_history(spark, sf0001)
     assert not compare(history.collect(), whole.collect(), whole.columns)
+
+
+def test_command_line_updates_stores_and_writes_complexity(spark, sf0001, tmp_path, capsys):
+    landed = f"{sf0001}/trade_lines.parquet"
+    for command in ("update-means", "update-history"):
+        assert jobs.main([command, landed, f"{tmp_path}/{command}"]) == jobs.main([command, landed, f"{tmp_path}/{command}"]) == 0
+        first, again = capsys.readouterr().out.split()
+        assert first != again == "deliveries=0"
+    assert d.means_from(spark, f"{tmp_path}/update-means").count() and d.history_from(spark, f"{tmp_path}/update-history").count()
+    assert jobs.main(["complexity", landed, f"{tmp_path}/complexity"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/complexity/categories").columns == ["category", "countries", "complexity"]
