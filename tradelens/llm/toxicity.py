@@ -1,17 +1,21 @@
 """Toxicity from how well text compresses with dictionaries of toxic and ordinary text.
 
-Two zstandard dictionaries are trained on labelled documents.  Both hold the words that
-most ordinary documents use.  To these the toxic one adds words that set toxic documents
-apart, the ordinary one as many bytes of its own.  Each window of a document is compressed
-with both.  Ordinary text comes out alike; a window with toxic wording becomes shorter with
-the toxic dictionary.  How
-the windows that save enough bytes become a score is calibrated on the same labelled
-documents.
+Both zstandard dictionaries begin as one that zstandard's trainer makes from ordinary
+labelled text.  In the toxic one, the words that set toxic documents apart take the place
+of the least useful part.  Each window of a document is compressed with both.  Ordinary
+text comes out alike; a window with toxic wording becomes shorter with the toxic
+dictionary.  How the windows that save enough bytes become a score is calibrated on the
+same labelled documents.
+
+A word sets toxic documents apart if chance can't explain how unevenly it is spread.  That
+depends on the places where the word stands, not on how many other documents there are, so rare
+insults and those of small languages count too.  The toxic dictionary is as large as these
+words need.
 """
 
 from __future__ import annotations
 
-import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,20 +25,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.llm.words import BLANK_SEPARATED_LOWER, add_columns, in_part, scan
+from tradelens.llm.words import ALPHANUMERIC_LOWER, BLANK_SEPARATED_LOWER, add_columns, chunks, in_part, mix, scan
 from tradelens.session import table_path
 
 WINDOW_WORDS = 10
 #: Labelled documents that training reads at most, by a fixed order of their ids, and
-#: bytes of words in the ordinary dictionary and of those that the toxic one adds.
-MAX_LABELLED, ORDINARY_BYTES, TOXIC_BYTES = 20_000, 24_000, 1_500
-#: A telling word is in this share of toxic documents at least, and so many times its share of the others.
-TELLING_SHARE, TELLING_TIMES = 0.012, 4
+#: windows of ordinary text that zstandard's trainer reads, for so many bytes of dictionary.
+MAX_LABELLED, TRAINER_WINDOWS, ORDINARY_BYTES = 20_000, 40_000, 16_384
+#: Longer windows are cut to this many bytes for the trainer; scoring takes them whole.
+TRAINER_WINDOW_BYTES = 1_000
+#: A telling word's likelihood ratio statistic (by chance, one word in about ten million has so much), and how
+#: many times its share of ordinary documents its share of toxic ones is.
+TELLING_STATISTIC, TELLING_TIMES = 28, 4
 #: Bytes that a window with toxic wording saves at least: doubtful and clear cases.
 SAVED = (2, 4)
 FEATURES = 1 + 3 * len(SAVED)
 
 
+def _windows(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All texts in lower case, with the text that each window is from, and where it starts and how long it is."""
+    words = scan(texts, BLANK_SEPARATED_LOWER)
+    text_of = words.text_of_word()
+    opens = np.flatnonzero((np.arange(len(text_of)) - words.first[text_of]) % WINDOW_WORDS == 0)
+    closes = np.append(opens[1:], len(text_of))[: len(opens)] - 1
+    codes = BLANK_SEPARATED_LOWER[words.data]
+    lower = np.where(codes == 0, 0x20, codes).astype(np.uint8)
+    return lower.tobytes(), text_of[opens], np.stack([words.start[opens], words.end[closes] - words.start[opens]], axis=1)
+
+
 @dataclass
 class ToxicityModel:
     ordinary: bytes
@@ -44,29 +62,23 @@ class ToxicityModel:
     def features(self, texts: pa.Array) -> np.ndarray:
         """Of each text, for each of SAVED: whether a window saves so much, the log of how many do, and their share; then the largest saving."""
         if not hasattr(self, "_tools"):
-            # Fixed parameters, as zstandard would else fit them to each dictionary.
+            # The same parameters for both, with room for a whole dictionary.
+            room = max(17, len(self.toxic).bit_length() + 1)
             parameters = zstandard.ZstdCompressionParameters(
-                window_log=17, chain_log=16, hash_log=16, search_log=5, min_match=4, target_length=32,
+                window_log=room, chain_log=room - 1, hash_log=room - 1, search_log=5, min_match=4, target_length=32,
                 strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False,
             )
             self._tools = [
                 zstandard.ZstdCompressor(compression_params=parameters, dict_data=zstandard.ZstdCompressionDict(
                     words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for words in (self.ordinary, self.toxic)
             ]
-        words = scan(texts, BLANK_SEPARATED_LOWER)
-        n = len(texts)
-        out = np.zeros((n, FEATURES))
-        if not len(words.hash):
+        n, out = len(texts), np.zeros((len(texts), FEATURES))
+        text, owner, bounds = _windows(texts)
+        if not len(owner):
             return out
-        text_of = words.text_of_word()
-        place = np.arange(len(text_of)) - words.first[text_of]
-        opens = np.flatnonzero(place % WINDOW_WORDS == 0)
-        closes = np.append(opens[1:], len(text_of)) - 1
-        lower = np.where(BLANK_SEPARATED_LOWER[words.data] == 0, 0x20, BLANK_SEPARATED_LOWER[words.data]).astype(np.uint8)
-        bounds = np.stack([words.start[opens], words.end[closes] - words.start[opens]], axis=1).astype(np.uint64)
-        windows = zstandard.BufferWithSegments(lower.tobytes(), bounds.tobytes())
+        windows = zstandard.BufferWithSegments(text, bounds.astype(np.uint64).tobytes())
         plain, toxic = (self._sizes(tool.multi_compress_to_buffer(windows, threads=1)) for tool in self._tools)
-        gain, owner = plain - toxic, text_of[opens]
+        gain = plain - toxic
         windows_of = np.maximum(np.bincount(owner, minlength=n), 1)
         for k, least in enumerate(SAVED):
             count = np.bincount(owner, gain >= least, n)
@@ -97,15 +109,60 @@ def _fit(features: np.ndarray, toxic: np.ndarray, steps: int = 30) -> np.ndarray
     return weights
 
 
-def _words_within(ranked: list[str], size: int) -> bytes:
-    """The first words that fit into ``size`` bytes, the first last: matches near a dictionary's end are cheapest."""
-    out, total = [], 0
-    for word in ranked:
-        total += len(word.encode()) + 1
-        if total > size:
-            break
-        out.append(word)
-    return (" " + " ".join(reversed(out)) + " ").encode()
+def _dictionary(windows: list[bytes], size: int) -> bytes:
+    """``size`` bytes that zstandard's trainer picks from the windows; too little text to choose from is taken as it is."""
+    text = b" ".join(windows)
+    if len(text) < 10 * size:
+        return text[-size:].rjust(size)
+    return zstandard.train_dictionary(size, windows).as_bytes().rjust(size)
+
+
+def _cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with each word that follows it: how often, and how often in toxic text."""
+    for batch in batches:
+        for part in chunks(batch, "text"):
+            words = scan(part.column(0), ALPHANUMERIC_LOWER)
+            if not len(words.hash):
+                continue
+            following = np.append(words.hash[1:], np.uint64(0))
+            following[words.first[1:][words.count > 0] - 1] = 0  # the last word of a text
+            _, at, case = np.unique(mix(words.hash + mix(following)), return_index=True, return_inverse=True)
+            toxic = np.bincount(case, np.asarray(part.column(1))[words.text_of_word()])
+            _, place, number = np.unique(words.hash, return_index=True, return_inverse=True)
+            lower = np.where(ALPHANUMERIC_LOWER[words.data] == 0, 0x20, ALPHANUMERIC_LOWER[words.data]).astype(np.uint8).tobytes()
+            names = pa.array([lower[a:b].decode() for a, b in zip(words.start[place].tolist(), words.end[place].tolist())])
+            columns = [names.take(pa.array(number[at])), pa.array(following[at].view(np.int64)), pa.array(toxic), pa.array(np.bincount(case))]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "next", "toxic", "n"])
+
+
+def _telling_words(sample: DataFrame, toxic: int, ordinary: int) -> list[str]:
+    """Words that stand in toxic documents far more often than chance explains, the clearest first.
+
+    A word followed by the same next word again is no new evidence, since copies of one
+    document would else make all of its words telling.  Such cases count as one together.
+    """
+    cases = sample.mapInArrow(_cases, "word string, next long, toxic double, n long").where(F.length("word").between(2, 40)) \
+        .groupBy("word", "next").agg((F.sum("toxic") / F.sum("n")).alias("share"))
+    used = cases.groupBy("word").agg(F.sum("share").alias("t"), F.sum(1 - F.col("share")).alias("o"))
+    n, share = F.col("t") + F.col("o"), toxic / (toxic + ordinary)
+    part = lambda k, p: F.when(k > 0, k * F.log(k / (n * p))).otherwise(0)
+    statistic = 2 * (part(F.col("t"), share) + part(F.col("o"), 1 - share))
+    telling = used.where((F.col("t") / toxic > TELLING_TIMES * F.col("o") / ordinary) & (statistic >= TELLING_STATISTIC))
+    return [row.word for row in telling.orderBy(statistic.desc(), "word").collect()]
+
+
+def _ordinary_windows(sample: DataFrame) -> list[bytes]:
+    """At most TRAINER_WINDOWS windows of ordinary documents, in a fixed random order."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                text, _, bounds = _windows(part.column(0))
+                found = [text[at : at + min(size, TRAINER_WINDOW_BYTES)] for at, size in bounds.tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])
+
+    windows = sample.where("toxic = 0").mapInArrow(cut, "window binary")
+    return [bytes(r.window) for r in windows.orderBy(F.xxhash64("window"), "window").limit(TRAINER_WINDOWS).collect()]
 
 
 def train_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
@@ -114,18 +171,10 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "
     sizes = {row.toxic: row.n for row in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}'-]+"))).alias("word")
-    used = sample.select("toxic", word).where(F.length("word").between(2, 40)).groupBy("word") \
-        .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
-    share_t, share_o = F.col("t") / sizes[1], F.col("o") / sizes[0]
-    common = used.orderBy(F.desc("o"), "word").limit(ORDINARY_BYTES // 3)
-    telling = used.where((F.col("t") >= 3) & (share_t >= TELLING_SHARE) & (share_t > TELLING_TIMES * share_o)) \
-        .orderBy(F.desc(share_t / (share_o + 0.002)), "word").limit(TOXIC_BYTES // 3)
-    frequent = [row.word for row in common.collect()]
-    shared = _words_within(frequent, ORDINARY_BYTES)
-    added = _words_within([row.word for row in telling.collect()], TOXIC_BYTES)
-    ordinary = _words_within(frequent[::-1], len(added))[: len(added)].ljust(len(added)) + shared
-    model = ToxicityModel(ordinary, added + shared, np.zeros(1 + FEATURES))
+    telling = (" " + " ".join(reversed(_telling_words(sample, sizes[1], sizes[0]))) + " ").encode()
+    # Matches near a dictionary's end are cheapest, so its beginning is worth least.
+    ordinary = _dictionary(_ordinary_windows(sample), ORDINARY_BYTES + len(telling))
+    model = ToxicityModel(ordinary, telling + ordinary[len(telling) :], np.zeros(1 + FEATURES))
     fields = T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))])
     rows = add_columns(sample, "text", fields, lambda batch: [pa.array(list(model.features(batch.column(0))))]) \
         .select("toxic", "features").toPandas()
@@ -136,7 +185,8 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> D
     """``docs`` with ``toxicity``, from 0 to 1, of each whole text.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1).  NULL and empty texts score like any
-    text without toxic windows; repeated rows score alike.  An earlier column ``toxicity``
+    text without toxic windows, and so may a text of one or two words, which is too short to
+    compress; repeated rows score alike.  An earlier column ``toxicity``
     is replaced.  Without labels of both kinds every score is 0.
     """
     model = train_toxicity_model(labelled, text)
