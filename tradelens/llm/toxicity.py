@@ -1,11 +1,11 @@
 """Toxicity from how well text compresses with dictionaries of toxic and ordinary text.
 
-Both zstandard dictionaries begin as one that zstandard's trainer makes from ordinary
-labelled text.  In the toxic one, the words that set toxic documents apart take the place
-of the least useful part.  Each window of a document is compressed with both.  Ordinary
-text comes out alike; a window with toxic wording becomes shorter with the toxic
-dictionary.  How the windows that save enough bytes become a score is calibrated on the
-same labelled documents.
+Two zstandard dictionaries are made from labelled documents.  Both hold the words that are
+most frequent in ordinary text.  To these the toxic one adds the words that set toxic
+documents apart, the ordinary one as many bytes of its own.  Each window of a document is
+compressed with both.  Ordinary text comes out alike; a window with toxic wording becomes
+shorter with the toxic dictionary.  How the windows that save enough bytes become a score
+is calibrated on the same labelled documents.
 
 A word sets toxic documents apart if chance can't explain how unevenly it is spread.  That
 depends on the places where the word stands, not on how many other documents there are, so rare
@@ -30,10 +30,8 @@ from tradelens.session import table_path
 
 WINDOW_WORDS = 10
 #: Labelled documents that training reads at most, by a fixed order of their ids, and
-#: windows of ordinary text that zstandard's trainer reads, for so many bytes of dictionary.
-MAX_LABELLED, TRAINER_WINDOWS, ORDINARY_BYTES = 20_000, 40_000, 16_384
-#: Longer windows are cut to this many bytes for the trainer; scoring takes them whole.
-TRAINER_WINDOW_BYTES = 1_000
+#: bytes of frequent words in both dictionaries.
+MAX_LABELLED, ORDINARY_BYTES = 20_000, 24_000
 #: A telling word's likelihood ratio statistic (by chance, one word in about ten million has so much), and how
 #: many times its share of ordinary documents its share of toxic ones is.
 TELLING_STATISTIC, TELLING_TIMES = 28, 4
@@ -109,12 +107,9 @@ def _fit(features: np.ndarray, toxic: np.ndarray, steps: int = 30) -> np.ndarray
     return weights
 
 
-def _dictionary(windows: list[bytes], size: int) -> bytes:
-    """``size`` bytes that zstandard's trainer picks from the windows; too little text to choose from is taken as it is."""
-    text = b" ".join(windows)
-    if len(text) < 10 * size:
-        return text[-size:].rjust(size)
-    return zstandard.train_dictionary(size, windows).as_bytes().rjust(size)
+def _joined(words: list[str]) -> bytes:
+    """The words, the first last: matches near a dictionary's end are cheapest."""
+    return (" " + " ".join(reversed(words)) + " ").encode()
 
 
 def _cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,14 +130,17 @@ def _cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["word", "next", "toxic", "n"])
 
 
+def _word_cases(sample: DataFrame) -> DataFrame:
+    return sample.mapInArrow(_cases, "word string, next long, toxic double, n long").where(F.length("word").between(2, 40))
+
+
 def _telling_words(sample: DataFrame, toxic: int, ordinary: int) -> list[str]:
     """Words that stand in toxic documents far more often than chance explains, the clearest first.
 
     A word followed by the same next word again is no new evidence, since copies of one
     document would else make all of its words telling.  Such cases count as one together.
     """
-    cases = sample.mapInArrow(_cases, "word string, next long, toxic double, n long").where(F.length("word").between(2, 40)) \
-        .groupBy("word", "next").agg((F.sum("toxic") / F.sum("n")).alias("share"))
+    cases = _word_cases(sample).groupBy("word", "next").agg((F.sum("toxic") / F.sum("n")).alias("share"))
     used = cases.groupBy("word").agg(F.sum("share").alias("t"), F.sum(1 - F.col("share")).alias("o"))
     n, share = F.col("t") + F.col("o"), toxic / (toxic + ordinary)
     part = lambda k, p: F.when(k > 0, k * F.log(k / (n * p))).otherwise(0)
@@ -151,18 +149,12 @@ def _telling_words(sample: DataFrame, toxic: int, ordinary: int) -> list[str]:
     return [row.word for row in telling.orderBy(statistic.desc(), "word").collect()]
 
 
-def _ordinary_windows(sample: DataFrame) -> list[bytes]:
-    """At most TRAINER_WINDOWS windows of ordinary documents, in a fixed random order."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                text, _, bounds = _windows(part.column(0))
-                found = [text[at : at + min(size, TRAINER_WINDOW_BYTES)] for at, size in bounds.tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])
-
-    windows = sample.where("toxic = 0").mapInArrow(cut, "window binary")
-    return [bytes(r.window) for r in windows.orderBy(F.xxhash64("window"), "window").limit(TRAINER_WINDOWS).collect()]
+def _frequent_words(sample: DataFrame) -> list[str]:
+    """The most frequent words of ordinary documents that fit into ORDINARY_BYTES, the first first."""
+    used = _word_cases(sample).groupBy("word").agg(F.sum(F.col("n") - F.col("toxic")).alias("n"))
+    ranked = [row.word for row in used.where("n > 0").orderBy(F.desc("n"), "word").limit(ORDINARY_BYTES // 3).collect()]
+    ends = np.cumsum([len(word.encode()) + 1 for word in ranked])
+    return ranked[: int(np.searchsorted(ends, ORDINARY_BYTES, "right"))]
 
 
 def train_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel | None:
@@ -171,10 +163,11 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", toxic: str = "
     sizes = {row.toxic: row.n for row in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
-    telling = (" " + " ".join(reversed(_telling_words(sample, sizes[1], sizes[0]))) + " ").encode()
-    # Matches near a dictionary's end are cheapest, so its beginning is worth least.
-    ordinary = _dictionary(_ordinary_windows(sample), ORDINARY_BYTES + len(telling))
-    model = ToxicityModel(ordinary, telling + ordinary[len(telling) :], np.zeros(1 + FEATURES))
+    words = _telling_words(sample, sizes[1], sizes[0])
+    known = set(words)
+    frequent = [word for word in _frequent_words(sample) if word not in known]
+    telling, shared = _joined(words), _joined(frequent)
+    model = ToxicityModel(_joined(frequent[::-1])[: len(telling)].ljust(len(telling)) + shared, telling + shared, np.zeros(1 + FEATURES))
     fields = T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))])
     rows = add_columns(sample, "text", fields, lambda batch: [pa.array(list(model.features(batch.column(0))))]) \
         .select("toxic", "features").toPandas()
