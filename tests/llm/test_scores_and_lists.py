@@ -2,12 +2,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus import blank_words, documents, odd_texts, prose
 from tradelens.llm.language_model import score_documents
 from tradelens.llm.personal_data import find_spans, mask_personal_data, with_personal_data
-from tradelens.llm.quality import with_quality
+from tradelens.llm.quality import train_quality_model, with_quality
 from tradelens.llm.toxicity import with_toxicity
 from tradelens.llm.url_lists import match_lists
 
@@ -57,6 +59,14 @@ def test_quality_rejects_junk_and_keeps_clean_text(spark):
     assert all(r.accepted for r in with_quality(docs, nothing.select("doc_id")).collect())
 
 
+def test_quality_learns_from_every_trusted_document(spark):
+    docs = spark.range(32_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.hex("id").alias("text"))
+    few = docs.where("doc_id % 1000 = 0").orderBy("doc_id").toPandas()
+    expected = train_quality_model(docs).perplexity(pa.array(few["text"]))
+    got = with_quality(docs, docs.select("doc_id")).where("doc_id % 1000 = 0").orderBy("doc_id").toPandas()
+    assert np.allclose(got["perplexity"], expected, rtol=1e-9)
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults mark the toxic documents.
     def text(i):
