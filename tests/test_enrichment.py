@@ -47,3 +47,16 @@ def test_values_per_kilogram_too_small_for_a_double(spark):
     tiny = typed_rows(spark, [row("1", 1e-300, 1e300)] * 3 + [row("1", 5.0, 1.0), row("2", 1e-300, 1e300), row("2", 5.0)])
     assert [r.source for r in e.fill_missing_weights(tiny).orderBy("line_id").collect()] == ["reported"] * 5 + ["none"]
     assert e.unit_value_outliers(tiny).collect() == []
+
+
+def test_outliers_read_the_transactions_once(spark):
+    rows = typed_rows(spark, [{"commodity_code": "1", "year": 2000, "price": p, "weight": 1.0} for p in (1.0, 1.1, 1.2, 1.3, 99.0)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = e.unit_value_outliers(rows.mapInArrow(counted, rows.schema)).collect()
+    assert [r.unit_value for r in found] == [99.0] and read.value == 5

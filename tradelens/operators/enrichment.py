@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.text import file_name, nfc
 from tradelens.operators.analytics import not_total
 from tradelens.schema import BRAZIL_ALIASES
+from tradelens.session import scratch_path
 
 NAME_COLUMNS = ("country", "flow", "category")
 
@@ -131,11 +132,15 @@ def unit_value_outliers(typed: DataFrame) -> DataFrame:
 
     The fences lie 1.5 interquartile ranges outside the quartiles, on a logarithmic scale.
     If a quartile is too small for a double, that range is unbounded and nothing lies outside.
+    The unit values are used three times, so they are written once below the checkpoint folder
+    and the lines behind ``typed`` are parsed only once.
     """
-    rows = typed.where(
+    where = scratch_path(typed.sparkSession, "unit-values")
+    typed.where(
         (F.col("price") > 0) & (F.col("weight") > 0) & F.col("commodity_code").isNotNull()
         & not_total(F.col("commodity_code"))
-    ).select("line_id", "commodity_code", (F.col("price") / F.col("weight")).alias("unit_value"))
+    ).select("line_id", "commodity_code", (F.col("price") / F.col("weight")).alias("unit_value")).write.parquet(where)
+    rows = typed.sparkSession.read.parquet(where)
     spread = F.pow(F.try_divide("q3", "q1"), 1.5)
     fences = unit_value_quartiles(rows).select(
         F.col("commodity_code"), (F.col("q1") / spread).alias("low"), (F.col("q3") * spread).alias("high")
