@@ -28,6 +28,17 @@ def test_read_text_lines_numbers_lines(spark):
     assert rows[4]["value"] == "   "
 
 
+def test_numbering_leaves_the_lines_where_they_are(spark):
+    lines = jobs.read_landed(spark, _landing_text(tempfile.mkdtemp(prefix="tl-test-")) + "/*")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.located(lines, lines)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_clean_job_writes_counts_and_audits(spark):
     tmp = tempfile.mkdtemp(prefix="tl-test-")
     landing = _landing_text(tmp) + "/*"
