@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from edge_lines import EDGE_LINES, lines_df
@@ -67,3 +69,25 @@ def test_cleaning_is_one_narrow_stage(spark):
     plan = c.clean_lines(lines_df(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_generated_parser_is_short_enough_to_be_compiled(spark):
+    # The JVM interprets any method of more than 8,000 bytes, however often it runs.
+    c.clean_lines(lines_df(spark), keep=("line_id", "src_file", "line_no")).createOrReplaceTempView("cleaned_for_size")
+    plan = spark.sql("EXPLAIN CODEGEN SELECT * FROM cleaned_for_size").first()[0]
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_blanks_and_quotes_around_fields(spark):
+    # Lines made up for the test: every kind of blank, at either side of a separator.
+    rest = "2016;c;d;Export;1;2;u;3;k"
+    lines = [f"a;{rest}", f"a\t;{rest}", f"a;\x01{rest}", f"a ;{rest}", f"a; {rest}", f'" a";{rest}', f"a\x1f; {rest}\x00"]
+    headers = [f"Country;{rest}", f' "COUNTRY" ;{rest}', 'coun"try', f'"\t"country\x00"";{rest}', '"country;x"']
+    others = ["country x;y", "acountry;y", "countr;y", "country\ny;z"]
+    rows = list(enumerate(lines + headers + others))
+    df = spark.createDataFrame(rows, "line_id bigint, value string")
+    cleaned = dict(c.clean_lines(df).collect())
+    assert cleaned == {i: "a;2016;c;d;Export;1.0;2.0;u;3.0;k" for i in range(len(lines))}
+    status = dict(c.line_status(df).collect())
+    assert [status[i] for i, _ in rows[len(lines):]] == ["SKIPPED_HEADER"] * len(headers) + ["PARSE_ERROR"] * len(others)

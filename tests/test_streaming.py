@@ -87,6 +87,20 @@ def test_stream_dedup_keeps_smallest_line_id(spark):
     assert spark.read.parquet(out).count() == len(want)  # repeats are not written at all
 
 
+def test_stream_dedup_keeps_its_state_off_the_heap(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    on_heap = before.replace("RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider")
+    spark.conf.set(key, on_heap)
+    try:
+        out, _ = _run_in_two_sessions(spark, jobs.start_dedup_clean_stream, DELIVERIES)
+        assert spark.conf.get(key) == on_heap  # the caller's setting stays
+    finally:
+        spark.conf.set(key, before)
+    with open(os.path.join(os.path.dirname(out), "ckpt", "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+
+
 def test_stream_windows_sum_to_lines(spark):
     out, lines = _run_in_two_sessions(spark, jobs.start_arrival_window_stream, DELIVERIES)
     rows = jobs.arrival_windows(spark, out).collect()

@@ -50,35 +50,42 @@ from tradelens.schema import (
 )
 
 
+# A first field that is ``country`` in any case, once quotes and outer blanks are gone.
+HEADER_PATTERN = r"""(?i)^[\x00-\x20"]*""" + '"*'.join("country") + r"""[\x00-\x20"]*(;|\z)"""
+
+
 def _blank_breaks(line: Column) -> Column:
     """CR and LF inside a line become blanks."""
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def quoted_pieces(value: Column) -> Column:
-    """Pieces of a trimmed line split on ``;`` outside quotes (CR/LF as blanks)."""
-    return split_quoted(_blank_breaks(ws_trim(value)))
-
-
 def is_header(value: Column) -> Column:
     """Header test on the trimmed line: first field, unquoted and trimmed, is ``country``."""
-    first = F.substring_index(ws_trim(value), ";", 1)
-    return F.lower(ws_trim(F.translate(first, '"', ""))) == F.lit("country")
+    return value.rlike(HEADER_PATTERN)
 
 
-def ten_fields(pieces: Column) -> Column:
-    """The first ten pieces, trimmed; NULL with fewer than ten.  The quote-aware
-    split has already removed every quote."""
-    return F.when(
-        F.size(pieces) >= TRADE_WIDTH,
-        F.array(*[ws_trim(field(pieces, i)) for i in range(TRADE_WIDTH)]),
-    )
+def ten_fields(line: Column, pieces: Column) -> Column:
+    """The first ten pieces of a line, trimmed; NULL with fewer than ten.  The
+    quote-aware split has already removed every quote.
+
+    Most lines have nothing to trim.  The others are trimmed by one expression for
+    all pieces: written out per piece, the generated method is too long for the
+    JVM to compile, and then every line is interpreted.
+    """
+    first = F.slice(pieces, 1, TRADE_WIDTH)
+    loose = line.contains('"') | line.contains("; ") | line.contains(" ;") | line.rlike(r"[\x00-\x1F]")
+    trimmed = F.when(loose, F.transform(first, ws_trim)).otherwise(first)
+    return F.when(F.size(pieces) >= TRADE_WIDTH, trimmed)
 
 
 def valid_year(text: Column) -> Column:
     """Year of an optional sign plus ASCII digits within the valid range; else NULL."""
-    y = int_text(text)
-    return F.when(y.between(YEAR_MIN, YEAR_MAX), y)
+    return in_range(int_text(text))
+
+
+def in_range(year: Column) -> Column:
+    """A year within the valid range; else NULL."""
+    return F.when(year.between(YEAR_MIN, YEAR_MAX), year)
 
 
 def status_of(value: Column, fields: Column, year: Column) -> Column:
@@ -104,11 +111,10 @@ def classify(lines: DataFrame, keep: list[str] | tuple[str, ...] = ("line_id",))
         F.col("value").alias("_value"),
         _blank_breaks(ws_trim(F.col("value"))).alias("_line"),
     )
-    staged = staged.select(*keep, "_value", split_quoted(F.col("_line")).alias("_pieces"))
-    staged = staged.select(*keep, "_value", ten_fields(F.col("_pieces")).alias("fields"))
-    staged = staged.select(
-        *keep, "_value", "fields", valid_year(field(F.col("fields"), 1)).alias("year")
-    )
+    staged = staged.select(*keep, "_value", "_line", split_quoted(F.col("_line")).alias("_pieces"))
+    staged = staged.select(*keep, "_value", ten_fields(F.col("_line"), F.col("_pieces")).alias("fields"))
+    staged = staged.select(*keep, "_value", "fields", int_text(field(F.col("fields"), 1)).alias("_year"))
+    staged = staged.select(*keep, "_value", "fields", in_range(F.col("_year")).alias("year"))
     return staged.select(
         *keep,
         pinned(status_of(F.col("_value"), F.col("fields"), F.col("year"))).alias("status"),
@@ -185,6 +191,7 @@ def quoted_fields(lines: DataFrame) -> DataFrame:
     """line_id and the first ten quote-aware pieces of every non-empty line
     (NULL when a line has fewer than ten); headers are split like any line."""
     staged = lines.where(F.col("value") != F.lit("")).select(
-        "line_id", quoted_pieces(F.col("value")).alias("_pieces")
+        "line_id", _blank_breaks(ws_trim(F.col("value"))).alias("_line")
     )
-    return staged.select("line_id", ten_fields(F.col("_pieces")).alias("fields"))
+    staged = staged.select("line_id", "_line", split_quoted(F.col("_line")).alias("_pieces"))
+    return staged.select("line_id", ten_fields(F.col("_line"), F.col("_pieces")).alias("fields"))
